@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aidstats.plans import combined, exports, indicators, rejections, state
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import Tables
+from aidstats.streaming import indicators as indicator_stream
+from aidstats.streaming import rejections as rejection_stream
 
 
 # State extracts -------------------------------------------------------------
@@ -86,6 +88,11 @@ def indicator_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_quarantine(_ind(spark, data_dir))
 
 
+def indicator_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed loaded as a stream into a new current table (see ``aidstats.streaming``)."""
+    return indicator_stream.indicator_incremental_upsert(spark, data_dir)
+
+
 def indicator_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_revision_report(_ind(spark, data_dir))
 
@@ -158,6 +165,11 @@ def rejection_report_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir)
 
 
+def rejection_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report loaded as a stream into a new typed table (see ``aidstats.streaming``)."""
+    return rejection_stream.rejection_report_incremental(spark, data_dir)
+
+
 def rejection_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.rejection_quarantine(Tables(spark, data_dir).rejection_report)
 
