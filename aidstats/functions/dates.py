@@ -25,7 +25,9 @@ def _month_lookup() -> Column:
         pairs[abbr] = number
         pairs[str(number)] = number
         pairs[f"{number:02d}"] = number
-    return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
+    # One SQL map literal: a single call to the JVM instead of one per entry.
+    entries = ", ".join(f"'{k}', {v}" for k, v in pairs.items())
+    return F.expr(f"map({entries})")
 
 
 def month_number(text: str | Column) -> Column:
@@ -54,10 +56,12 @@ def iso_date_prefix(text: str | Column) -> Column:
     2017-10-01.  Text that does not start with a valid ``yyyy-MM-dd`` date
     (blank, ``N/A``, month 13, day-first dates) gives null.  Reading the
     text rather than a timestamp keeps the month free of time-zone shifts.
+    Once the shape is checked, a plain cast reads the date; it is several
+    times cheaper per row than a pattern-based parse and equally strict.
     """
     c = _col(text)
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
-                  F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+                  F.substring(c, 1, 10).try_cast("date"))
 
 
 def reporting_year(date: str | Column, last_month: int = 10) -> Column:

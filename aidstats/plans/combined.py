@@ -31,7 +31,7 @@ def applications_vs_denials(ind: DataFrame, parsed: DataFrame, app_id: int = APP
     denials keep every quarter.  The growth window is partitioned by
     series.
     """
-    apps = (current_values(ind, payload=(), ids=[app_id])
+    apps = (current_values(ind, payload=(), ids=[app_id], versions=False)
             .withColumn("acceptedvalue", rescale("acceptedvalue", factor))
             .groupBy(quarter_start("valuedate").alias("date"))
             .agg(strict_sum("acceptedvalue").alias("value"))

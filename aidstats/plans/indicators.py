@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidstats.functions.dates import date_literal, iso_date_prefix, quarter_start, reporting_year
@@ -50,7 +50,7 @@ def _restrict(ind: DataFrame, ids: Iterable[int] | None) -> DataFrame:
 
 
 def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
-                   ids: Iterable[int] | None = None) -> DataFrame:
+                   ids: Iterable[int] | None = None, versions: bool = True) -> DataFrame:
     """Latest published value per id and month.
 
     Of an id-month's rows the one with the latest ``retrieved_at`` wins, even
@@ -59,16 +59,25 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
     break any remaining tie, so the result does not depend on row order.
     ``versions`` counts the distinct publication times of the id-month.
     Rows whose month cannot be read are left out (see :func:`indicator_quarantine`).
+
+    Plan: one shuffle by (id, month) and one sort; the winner is the first
+    row of its window and the publication times are counted in the same
+    sorted pass.  An id-month holds only its few publications, so no window
+    partition grows with the data.
     """
     rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())
-    pick = F.struct(F.col("retrieved_at"), F.col("acceptedvalue"),
-                    F.col("valuedate").alias("_raw"), *[F.col(c) for c in payload])
-    merged = (rows.groupBy("id", F.col("_month").alias("valuedate"))
-              .agg(F.max(pick).alias("_w"),
-                   F.size(F.collect_set("retrieved_at")).cast("long").alias("versions")))
-    return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in payload],
-                         F.col("_w.acceptedvalue").alias("acceptedvalue"),
-                         F.col("_w.retrieved_at").alias("retrieved_at"), "versions")
+    order = [F.desc_nulls_last(c) for c in ("retrieved_at", "acceptedvalue", "valuedate", *payload)]
+    w = Window.partitionBy("id", "_month").orderBy(*order)
+    ranked = rows.withColumn("_rn", F.row_number().over(w))
+    keep = ["id", F.col("_month").alias("valuedate"), *payload, "acceptedvalue", "retrieved_at"]
+    if versions:
+        prev = F.lag("retrieved_at", 1).over(w)
+        first_of_time = F.when(prev.isNull() | (prev != F.col("retrieved_at")), F.lit(1)).otherwise(F.lit(0))
+        ranked = (ranked.withColumn("_new", first_of_time)
+                  .withColumn("versions", F.sum("_new").over(Window.partitionBy("id", "_month"))
+                              .cast("long")))
+        keep.append("versions")
+    return ranked.where(F.col("_rn") == 1).select(*keep)
 
 
 def indicator_current_values(ind: DataFrame) -> DataFrame:
@@ -85,34 +94,52 @@ def indicator_quarantine(ind: DataFrame) -> DataFrame:
 def indicator_revision_report(ind: DataFrame) -> DataFrame:
     """Id-months published at two or more times, with the first and the current value.
 
-    One aggregate: the first value is the minimum of (time, value missing,
-    negated value), the current one the maximum of (time, value), which
-    applies the tie rule (greatest value, nulls last) at both ends.
+    Rows are first reduced to one value per publication time (the greatest,
+    nulls last) by a hash aggregate; the rows of an id-month are then read in
+    time order within one window, whose partitioning the aggregate shares.
     """
-    rows = with_month(ind).where(F.col("_month").isNotNull())
-    v, t = F.col("acceptedvalue"), F.col("retrieved_at")
-    first = F.min(F.struct(t.alias("t"), v.isNull().alias("missing"), (-v).alias("neg")))
-    last = F.max(F.struct(t.alias("t"), v.alias("v")))
-    out = (rows.groupBy("id", F.col("_month").alias("valuedate"))
-           .agg(F.size(F.collect_set(t)).cast("long").alias("versions"),
-                first.alias("_first"), last.alias("_last"))
-           .where(F.col("versions") >= 2))
-    first_t, last_t = F.col("_first.t"), F.col("_last.t")
-    days = F.floor((F.unix_micros(last_t) - F.unix_micros(first_t)) / F.lit(86_400_000_000)).cast("int")
-    return out.select("id", "valuedate", "versions",
-                      first_t.alias("first_retrieved"), last_t.alias("last_retrieved"),
-                      (-F.col("_first.neg")).alias("first_value"),
-                      F.col("_last.v").alias("current_value"), days.alias("days_late"))
+    rows = with_month(ind).where(F.col("_month").isNotNull()).select(
+        "id", "_month", "retrieved_at", "acceptedvalue")
+    per_time = (rows.repartition("id", "_month")
+                .groupBy("id", "_month", "retrieved_at")
+                .agg(F.max("acceptedvalue").alias("v")))
+    w = Window.partitionBy("id", "_month").orderBy("retrieved_at")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = per_time.select(
+        "id", F.col("_month").alias("valuedate"),
+        F.count(F.lit(1)).over(whole).alias("versions"),
+        F.first("retrieved_at").over(whole).alias("first_retrieved"),
+        F.last("retrieved_at").over(whole).alias("last_retrieved"),
+        F.first("v").over(whole).alias("first_value"),
+        F.last("v").over(whole).alias("current_value"),
+        F.row_number().over(w).alias("_rn"))
+    out = out.where((F.col("_rn") == 1) & (F.col("versions") >= 2))
+    days = F.floor((F.unix_micros("last_retrieved") - F.unix_micros("first_retrieved"))
+                   / F.lit(86_400_000_000)).cast("int")
+    return out.select("id", "valuedate", "versions", "first_retrieved", "last_retrieved",
+                      "first_value", "current_value", days.alias("days_late"))
 
 
 def indicator_catalog(ind: DataFrame) -> DataFrame:
-    """One row per indicator: agency, trimmed name, unit, description and months covered."""
+    """One row per indicator: agency, trimmed name, unit, description and months covered.
+
+    The spans and the latest publication time are narrow hash aggregates;
+    only rows published at an indicator's latest time are then read for its
+    name and description (a semi join on id and time), so the wide text
+    columns are never sorted or shuffled in full.
+    """
     rows = with_month(ind)
-    newest = F.max(F.struct("retrieved_at", "agency", "indicator", "description"))
-    out = (rows.groupBy("id")
-           .agg(newest.alias("_w"), F.min("_month").alias("first_month"),
-                F.max("_month").alias("last_month"),
-                F.size(F.collect_set("_month")).cast("long").alias("months")))
+    spans = (rows.groupBy("id")
+             .agg(F.max("retrieved_at").alias("_t"), F.min("_month").alias("first_month"),
+                  F.max("_month").alias("last_month")))
+    months = (rows.where(F.col("_month").isNotNull()).select("id", "_month").distinct()
+              .groupBy("id").agg(F.count(F.lit(1)).alias("months")))
+    latest_time = spans.select("id", F.col("_t").alias("retrieved_at"))
+    newest = (rows.join(latest_time, ["id", "retrieved_at"], "left_semi")
+              .groupBy("id")
+              .agg(F.max(F.struct("agency", "indicator", "description")).alias("_w")))
+    out = (spans.join(newest, "id").join(months, "id", "left")
+           .withColumn("months", F.coalesce(F.col("months"), F.lit(0)).cast("long")))
     name = F.trim(F.col("_w.indicator"))
     unit_pattern = r"\(([^()]*)\)$"
     unit = F.when(name.rlike(unit_pattern), F.regexp_extract(name, unit_pattern, 1))
@@ -135,7 +162,7 @@ def indicator_rows_limited(ind: DataFrame, indicator_id: int = APPLICATIONS_ID,
 
 
 def _scaled_current(ind: DataFrame, ids: Iterable[int], factor: float | None) -> DataFrame:
-    cur = current_values(ind, payload=("indicator",), ids=ids)
+    cur = current_values(ind, payload=("indicator",), ids=ids, versions=False)
     if factor is not None:
         cur = cur.withColumn("acceptedvalue", rescale("acceptedvalue", factor))
     return cur
@@ -183,7 +210,7 @@ def acceptance_rate_monthly(ind: DataFrame, ids: Iterable[int] = (ACCEPTANCE_RAT
 
 
 def _plain_current(ind: DataFrame) -> DataFrame:
-    return current_values(ind, payload=()).select("id", "valuedate", "acceptedvalue")
+    return current_values(ind, payload=(), versions=False).select("id", "valuedate", "acceptedvalue")
 
 
 def indicator_running_total(ind: DataFrame) -> DataFrame:
