@@ -10,6 +10,7 @@ the published report's settings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidstats.plans import combined, exports, indicators, rejections, state
 from aidstats.session import new_work_dir
@@ -246,11 +247,15 @@ def denial_reason_matrix_wide(spark: SparkSession, data_dir: str, center: str |
     ``programme`` is taken.
     """
     parsed = _parsed(spark, data_dir)
+    panel, labels = rejections.denial_reason_panel(parsed), rejections.reason_labels(parsed)
+    ranking = rejections.reason_ranking(panel, labels)
+    long = rejections.denial_reason_matrix(panel.where(F.col(rejections.PROGRAMME) == programme),
+                                           ranking, labels, k)
     if center is None:
-        center = rejections.largest_centre(parsed, programme)
-    long = denial_reason_matrix(spark, data_dir, k)
-    one = long.where((long["center"] == center) & (long[rejections.PROGRAMME] == programme))
-    return rejections.matrix_wide(one)
+        one = long.join(rejections.largest_centre(parsed, programme), "center", "left_semi")
+    else:
+        one = long.where(F.col("center") == F.lit(center))
+    return rejections.matrix_wide(one.drop("center", rejections.PROGRAMME))
 
 
 def citywide_reason_panel(spark: SparkSession, data_dir: str) -> DataFrame:

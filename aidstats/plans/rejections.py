@@ -290,12 +290,15 @@ def matrix_wide(matrix: DataFrame, labels: Sequence[str] | None = None) -> DataF
             .orderBy("quarter_start_date"))
 
 
-def largest_centre(parsed: DataFrame, programme: str) -> str | None:
-    """The centre with the largest summed published Total in ``programme``."""
-    top = (quarter_totals(parsed).where(F.col(PROGRAMME) == F.lit(programme))
-           .groupBy("center").agg(F.sum("total").alias("_t"))
-           .orderBy(F.desc_nulls_last("_t"), F.asc("center")).select("center").limit(1).collect())
-    return top[0][0] if top else None
+def largest_centre(parsed: DataFrame, programme: str) -> DataFrame:
+    """One-row DataFrame naming the centre with the largest summed Total in ``programme``.
+
+    Ties go to the first centre name.  It stays a DataFrame so the choice is
+    made inside the plan rather than on the driver.
+    """
+    return (quarter_totals(parsed).where(F.col(PROGRAMME) == F.lit(programme))
+            .groupBy("center").agg(F.sum("total").alias("_t"))
+            .orderBy(F.desc_nulls_last("_t"), F.asc("center")).limit(1).select("center"))
 
 
 def citywide_reason_panel(parsed: DataFrame) -> DataFrame:
