@@ -27,8 +27,8 @@ def label_part(text: str | Column, sep: str = "-") -> Column:
 def strip_marks(text: str | Column, first_only: bool = True) -> Column:
     """Remove the suppression mark ``*`` and thousands commas.
 
-    ``first_only`` removes only the first of them, as the published analysis
-    does, so ``1,234,567`` and ``1,234*`` stay unreadable.
+    ``first_only`` (the default) removes only the first of them, so
+    ``1,234,567`` and ``1,234*`` stay unreadable; otherwise all are removed.
     """
     c = _col(text)
     if first_only:

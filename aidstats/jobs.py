@@ -4,7 +4,7 @@
 ``case_closings``, ``case_denials``, ``indicator_values``,
 ``rejection_report``).  Each job scans what it needs and returns a lazy
 DataFrame; nothing runs until the caller acts on it.  Parameters default to
-the published report's settings.
+the settings of the regular monthly and quarterly reports.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Aggregates in which one missing value makes the result missing.
 
-Spark's ``max``, ``sum`` and ``avg`` skip nulls.  The published statistics
+Spark's ``max``, ``sum`` and ``avg`` skip nulls.  These statistics
 treat a missing month or count as unknown, so the strict forms return null
 as soon as any input is null.  Each is a pair of ordinary aggregates (a
 count and the value), so they keep hash aggregation with a map-side partial

@@ -6,7 +6,7 @@ Each module covers one family of extracts:
 * ``indicators``  - the monthly indicator feed with its revisions
 * ``rejections``  - the quarterly rejection report by centre, programme and reason
 * ``combined``    - analyses that join the indicator feed and the rejection report
-* ``exports``     - the published CSV exports written in one run
+* ``exports``     - the five CSV exports written in one run
 
 A ``.sql`` file beside these modules states the result of an analysis in
 plain SQL over the raw tables; the tests compare the two.

@@ -14,7 +14,7 @@ from aidstats.sources.sinks import write_csv_export
 
 def published_exports(ind: DataFrame, raw_report: DataFrame,
                       programme: str = rejections.CASH_ASSISTANCE) -> dict[str, DataFrame]:
-    """The exports by report name, with the published parameters.
+    """The five exports by name, with their default parameters.
 
     The typed report and its panel feed both rejection exports; they are
     planned once and Spark reuses the shared exchanges within each write.

@@ -270,7 +270,7 @@ def denial_reason_matrix(panel: DataFrame, ranking: DataFrame, labels: DataFrame
 
     The ``k`` leading codes and a few always-named reasons keep their own
     label; the rest are pooled as 'All Other Reasons', whose share is the
-    largest of the pooled shares (``pooled='max'``, as published) or their
+    largest of the pooled shares (``pooled='max'``, the default) or their
     sum (``pooled='sum'``).
     """
     top = _top_codes(ranking, k, CENTRE_KEYS)

@@ -1,4 +1,4 @@
-"""CSV exports in the published layout: header row, ISO dates, NA for missing."""
+"""CSV exports: header row, ISO dates, NA for missing values."""
 
 from __future__ import annotations
 
