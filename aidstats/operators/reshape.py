@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str):
+    """A column by its exact name, even when it holds ``.`` or other special characters."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
                      name: str, value: str) -> DataFrame:
     """Wide to long: one row per input row and measure; null values are kept."""
-    return df.unpivot(list(ids), list(measures), name, value)
+    return df.unpivot([quoted(c) for c in ids], [quoted(c) for c in measures], name, value)
 
 
 def pivot_labels(df: DataFrame, ids: Sequence[str], label: str, value: str,
