@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidstats.functions.dates import date_literal, iso_date_prefix, quarter_start, reporting_year
@@ -49,6 +49,12 @@ def _restrict(ind: DataFrame, ids: Iterable[int] | None) -> DataFrame:
     return ind if ids is None else scan_filtered(ind, id=[int(i) for i in ids])
 
 
+def _per_publication(rows: DataFrame) -> DataFrame:
+    """One row per id, month and publication time: the greatest value then (null if all are)."""
+    return (rows.groupBy("id", "_month", "retrieved_at")
+            .agg(F.max("acceptedvalue").alias("_v")))
+
+
 def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
                    ids: Iterable[int] | None = None, versions: bool = True) -> DataFrame:
     """Latest published value per id and month.
@@ -60,24 +66,33 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
     ``versions`` counts the distinct publication times of the id-month.
     Rows whose month cannot be read are left out (see :func:`indicator_quarantine`).
 
-    Plan: one shuffle by (id, month) and one sort; the winner is the first
-    row of its window and the publication times are counted in the same
-    sorted pass.  An id-month holds only its few publications, so no window
-    partition grows with the data.
+    Both plans reduce rows on the map side before the shuffle, so copies and
+    id-months published many times collapse early:
+
+    * values only (no ``payload``, no ``versions``): two narrow hash
+      aggregates, the greatest value per publication time and then the value
+      at the latest time (``max_by``);
+    * with text columns: one aggregate of the maximum of (time, value, raw
+      month, payload), with the set of publication times for ``versions``.
     """
     rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())
-    order = [F.desc_nulls_last(c) for c in ("retrieved_at", "acceptedvalue", "valuedate", *payload)]
-    w = Window.partitionBy("id", "_month").orderBy(*order)
-    ranked = rows.withColumn("_rn", F.row_number().over(w))
-    keep = ["id", F.col("_month").alias("valuedate"), *payload, "acceptedvalue", "retrieved_at"]
+    if not payload and not versions:
+        latest = (rows.groupBy("id", "_month", "retrieved_at")
+                  .agg(F.max("acceptedvalue").alias("_v"))
+                  .groupBy("id", "_month")
+                  .agg(F.max_by("_v", "retrieved_at").alias("acceptedvalue"),
+                       F.max("retrieved_at").alias("retrieved_at")))
+        return latest.select("id", F.col("_month").alias("valuedate"), "acceptedvalue", "retrieved_at")
+    pick = F.struct(F.col("retrieved_at"), F.col("acceptedvalue"),
+                    F.col("valuedate").alias("_raw"), *[F.col(c) for c in payload])
+    aggs = [F.max(pick).alias("_w")]
     if versions:
-        prev = F.lag("retrieved_at", 1).over(w)
-        first_of_time = F.when(prev.isNull() | (prev != F.col("retrieved_at")), F.lit(1)).otherwise(F.lit(0))
-        ranked = (ranked.withColumn("_new", first_of_time)
-                  .withColumn("versions", F.sum("_new").over(Window.partitionBy("id", "_month"))
-                              .cast("long")))
-        keep.append("versions")
-    return ranked.where(F.col("_rn") == 1).select(*keep)
+        aggs.append(F.size(F.collect_set("retrieved_at")).cast("long").alias("versions"))
+    merged = rows.groupBy("id", F.col("_month").alias("valuedate")).agg(*aggs)
+    return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in payload],
+                         F.col("_w.acceptedvalue").alias("acceptedvalue"),
+                         F.col("_w.retrieved_at").alias("retrieved_at"),
+                         *(["versions"] if versions else []))
 
 
 def indicator_current_values(ind: DataFrame) -> DataFrame:
@@ -94,30 +109,23 @@ def indicator_quarantine(ind: DataFrame) -> DataFrame:
 def indicator_revision_report(ind: DataFrame) -> DataFrame:
     """Id-months published at two or more times, with the first and the current value.
 
-    Rows are first reduced to one value per publication time (the greatest,
-    nulls last) by a hash aggregate; the rows of an id-month are then read in
-    time order within one window, whose partitioning the aggregate shares.
+    Two hash aggregates with map-side reduction: the value per publication
+    time (greatest, nulls last), then per id-month the count of times and
+    the values at the earliest and latest time (``min_by`` / ``max_by``).
     """
-    rows = with_month(ind).where(F.col("_month").isNotNull()).select(
-        "id", "_month", "retrieved_at", "acceptedvalue")
-    per_time = (rows.repartition("id", "_month")
-                .groupBy("id", "_month", "retrieved_at")
-                .agg(F.max("acceptedvalue").alias("v")))
-    w = Window.partitionBy("id", "_month").orderBy("retrieved_at")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = per_time.select(
-        "id", F.col("_month").alias("valuedate"),
-        F.count(F.lit(1)).over(whole).alias("versions"),
-        F.first("retrieved_at").over(whole).alias("first_retrieved"),
-        F.last("retrieved_at").over(whole).alias("last_retrieved"),
-        F.first("v").over(whole).alias("first_value"),
-        F.last("v").over(whole).alias("current_value"),
-        F.row_number().over(w).alias("_rn"))
-    out = out.where((F.col("_rn") == 1) & (F.col("versions") >= 2))
+    rows = with_month(ind).where(F.col("_month").isNotNull())
+    out = (_per_publication(rows)
+           .groupBy("id", "_month")
+           .agg(F.count(F.lit(1)).alias("versions"),
+                F.min("retrieved_at").alias("first_retrieved"),
+                F.max("retrieved_at").alias("last_retrieved"),
+                F.min_by("_v", "retrieved_at").alias("first_value"),
+                F.max_by("_v", "retrieved_at").alias("current_value"))
+           .where(F.col("versions") >= 2))
     days = F.floor((F.unix_micros("last_retrieved") - F.unix_micros("first_retrieved"))
                    / F.lit(86_400_000_000)).cast("int")
-    return out.select("id", "valuedate", "versions", "first_retrieved", "last_retrieved",
-                      "first_value", "current_value", days.alias("days_late"))
+    return out.select("id", F.col("_month").alias("valuedate"), "versions", "first_retrieved",
+                      "last_retrieved", "first_value", "current_value", days.alias("days_late"))
 
 
 def indicator_catalog(ind: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ reason as ``CODE-description`` (or ``Total``), the count with thousands
 commas and ``*`` for a suppressed small count.  :func:`parse_rejections`
 types it once; every other analysis starts from the typed rows.
 
-Partitioning: the typed rows are hash-partitioned by (centre, programme,
-quarter) while copies are dropped.  The Total of a quarter, the
-reconciliation and the per-quarter top reasons all group by those keys (or
-a superset), so they run without a further shuffle.  A key holds at most
-one quarter's reasons of one centre, so no task receives a hot centre or a
-hot reason whole.  Per-reason changes shuffle once more, by (centre,
-programme, code).
+Partitioning: copies are dropped on the raw text columns by a hash
+aggregate that first reduces them on the map side, so a row repeated many
+times never reaches one task whole.  Totals, rankings and label lookups are aggregates with map-side
+partial steps; the small results (Totals per quarter, labels per code,
+top-k key sets) are joined without hints, and adaptive execution
+broadcasts them when their measured size allows.  Per-reason changes are
+windows over one code's quarters of one centre and programme.
 """
 
 from __future__ import annotations
@@ -91,8 +91,9 @@ def parse_rejections(raw: DataFrame) -> DataFrame:
     first ``*`` or ``,``, so ``1,031`` reads as 1031 while ``*`` and
     ``1,234*`` are unreadable (null).
     """
-    typed = _typed(raw).where(F.col("quarter_start_date").isNotNull())
-    return typed.repartition(*QUARTER_KEYS).distinct().select(*PARSED_COLUMNS)
+    distinct_rows = raw.select(*RAW_COLUMNS).distinct()
+    return (_typed(distinct_rows).where(F.col("quarter_start_date").isNotNull())
+            .select(*PARSED_COLUMNS))
 
 
 def rejection_quarantine(raw: DataFrame) -> DataFrame:
@@ -116,9 +117,10 @@ def quarter_totals(parsed: DataFrame) -> DataFrame:
 def denial_reason_panel(parsed: DataFrame) -> DataFrame:
     """Per centre, programme, quarter and reason: count, share of the Total, changes.
 
-    The quarter's Total is attached with a window over the quarter's rows,
-    which are already together; changes compare with the reason's previous
-    present quarter of the same centre and programme.
+    The quarter's Total is attached with a window over the rows of one
+    centre, programme and quarter (copies are already gone, and a quarter
+    holds at most one row per reason code); changes compare with the
+    reason's previous present quarter of the same centre and programme.
     """
     in_quarter = Window.partitionBy(*QUARTER_KEYS)
     rows = parsed.withColumn("total", F.max(F.when(F.col("is_total"), F.col("count"))).over(in_quarter))

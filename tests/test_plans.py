@@ -44,7 +44,15 @@ def test_state_join_reuses_aggregate_partitioning(spark, data_root):
     assert text.count("Exchange hashpartitioning") == 2
 
 
-def test_panel_shuffles_twice(spark, data_root):
+def test_panel_shuffles(spark, data_root):
     text = plan_text(jobs.denial_reason_panel(spark, os.path.join(data_root, "sf0.001")))
-    # Once by (centre, programme, quarter) while dropping copies, once by reason for the changes.
-    assert text.count("Exchange hashpartitioning") == 2
+    # Copies dropped (after a map-side partial step), the quarter's Total, then changes per reason.
+    assert text.count("Exchange hashpartitioning") == 3
+
+
+def test_merges_reduce_before_the_shuffle(spark, data_root):
+    for name in ("indicator_current_values", "indicator_running_total", "indicator_revision_report",
+                 "rejection_report_parse", "monthly_approval_rate"):
+        text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+        below_first_shuffle = text[text.rfind("Exchange hashpartitioning"):]
+        assert "Aggregate" in below_first_shuffle, name
