@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,18 @@ def published_exports(ind: DataFrame, raw_report: DataFrame,
 def write_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each export to ``out_dir/<name>`` (replacing it) and count the rows written.
 
-    The count reads the written files back, which is a cheap scan, instead
-    of running the export's plan a second time.
+    The exports are independent small jobs, so they are submitted together
+    from a thread pool and share the cluster's task slots instead of each
+    leaving most of them idle.  The count reads the written files back,
+    which is a cheap scan, instead of running the export's plan a second time.
     """
-    counts = []
-    for name, df in exports.items():
+    def write_and_count(name: str) -> tuple[str, int]:
         path = os.path.join(out_dir, name)
-        write_csv_export(df, path)
-        written = spark.read.option("header", True).csv(path).count()
-        counts.append((name, written))
+        write_csv_export(exports[name], path)
+        return name, spark.read.option("header", True).csv(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(exports))) as pool:
+        counts = list(pool.map(write_and_count, list(exports)))
     schema = T.StructType([T.StructField("report", T.StringType()),
                            T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)

@@ -72,8 +72,11 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
     * values only (no ``payload``, no ``versions``): two narrow hash
       aggregates, the greatest value per publication time and then the value
       at the latest time (``max_by``);
-    * with text columns: one aggregate of the maximum of (time, value, raw
-      month, payload), with the set of publication times for ``versions``.
+    * with text columns: the maximum of (time, value, raw month, payload)
+      per id, month and publication time, then per id-month the maximum of
+      those and, for ``versions``, their count.  Counting reduced rows
+      instead of collecting the set of times keeps every group's state one
+      row, however often a hot id-month was published.
     """
     rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())
     if not payload and not versions:
@@ -85,10 +88,12 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
         return latest.select("id", F.col("_month").alias("valuedate"), "acceptedvalue", "retrieved_at")
     pick = F.struct(F.col("retrieved_at"), F.col("acceptedvalue"),
                     F.col("valuedate").alias("_raw"), *[F.col(c) for c in payload])
-    aggs = [F.max(pick).alias("_w")]
     if versions:
-        aggs.append(F.size(F.collect_set("retrieved_at")).cast("long").alias("versions"))
-    merged = rows.groupBy("id", F.col("_month").alias("valuedate")).agg(*aggs)
+        merged = (rows.groupBy("id", "_month", "retrieved_at").agg(F.max(pick).alias("_w"))
+                  .groupBy("id", F.col("_month").alias("valuedate"))
+                  .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("versions")))
+    else:
+        merged = rows.groupBy("id", F.col("_month").alias("valuedate")).agg(F.max(pick).alias("_w"))
     return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in payload],
                          F.col("_w.acceptedvalue").alias("acceptedvalue"),
                          F.col("_w.retrieved_at").alias("retrieved_at"),

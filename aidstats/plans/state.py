@@ -112,11 +112,14 @@ def state_total_approval_rate(rates: DataFrame) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, source: str, measure: str) -> DataFrame:
+    # Rows are first counted per district-month and value, so the distinct
+    # values are counted as rows of that reduced table rather than collected.
     m = F.col(measure)
-    return (with_month_number(df)
-            .groupBy(*MONTH_KEYS)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.size(F.collect_set(m)).cast("long").alias("distinct_values"),
+    per_value = (with_month_number(df).groupBy(*MONTH_KEYS, measure)
+                 .agg(F.count(F.lit(1)).alias("_rows")))
+    return (per_value.groupBy(*MONTH_KEYS)
+            .agg(F.sum("_rows").alias("rows"),
+                 F.count(m).alias("distinct_values"),
                  F.min(m).alias("min_value"), F.max(m).alias("max_value"),
                  (F.count(m) < F.count(F.lit(1))).alias("has_null"))
             .where(F.col("rows") >= 2)

@@ -2,12 +2,14 @@
 
 The merge rule is the batch one (:func:`aidstats.plans.indicators.current_values`):
 per id and month the row published last wins, and ``versions`` counts the
-distinct publication times.  Here it is a streaming aggregate whose state
-(the winning row and the set of publication times per id-month) lives in
-the checkpoint's state store, so a late revision in a later micro-batch
-replaces the stored row, an older row never does, and a copy seen twice is
-counted once.  Each micro-batch emits only the id-months it changed
-(update mode); the table is the newest emitted row per id-month.
+distinct publication times.  Here it is a streaming aggregate keyed by id,
+month and publication time whose state (the greatest row published at that
+time) lives in the checkpoint's state store, so a copy seen twice is kept
+once and a key's state stays one row however often its month is restated.
+Each micro-batch emits only the publications it changed (update mode) to a
+changelog.  Reading the table folds the changelog per id-month: the row of
+the latest publication wins (a late revision replaces the stored row, an
+older row never does) and ``versions`` counts the publications.
 
 Rows whose month cannot be read go to a quarantine folder through a
 second, stateless stream with Spark's exactly-once file sink.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,26 +30,41 @@ from pyspark.sql import types as T
 from aidstats.plans.indicators import PAYLOAD, with_month
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import TABLE_SCHEMAS, table_path
-from aidstats.streaming._changelog import batch_writer, read_latest, stream_path
+from aidstats.streaming._changelog import batch_writer, stream_path
 
-KEYS = ("id", "valuedate")
+KEYS = ("id", "valuedate", "retrieved_at")
 COLUMNS = ("id", "valuedate", "agency", "indicator", "description", "acceptedvalue",
            "targetmmr", "retrieved_at", "versions")
-TABLE_SCHEMA = T.StructType([
+CHANGE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("valuedate", T.DateType()),
+    T.StructField("retrieved_at", T.TimestampType()),
+    T.StructField("acceptedvalue", T.DoubleType()), T.StructField("raw_valuedate", T.StringType()),
     T.StructField("agency", T.StringType()), T.StructField("indicator", T.StringType()),
-    T.StructField("description", T.StringType()), T.StructField("acceptedvalue", T.DoubleType()),
-    T.StructField("targetmmr", T.DoubleType()), T.StructField("retrieved_at", T.TimestampType()),
-    T.StructField("versions", T.LongType())])
+    T.StructField("description", T.StringType()), T.StructField("targetmmr", T.DoubleType())])
+_CHANGE_VALUES = ("acceptedvalue", "raw_valuedate", *PAYLOAD)
 
 
-def _merged(stream: DataFrame) -> DataFrame:
+def _publications(stream: DataFrame) -> DataFrame:
+    """Greatest row per id, month and publication time (the batch merge's order)."""
     rows = with_month(stream).where(F.col("_month").isNotNull())
-    pick = F.struct(F.col("retrieved_at"), F.col("acceptedvalue"),
-                    F.col("valuedate").alias("_raw"), *[F.col(c) for c in PAYLOAD])
-    merged = (rows.groupBy("id", F.col("_month").alias("valuedate"))
-              .agg(F.max(pick).alias("_w"),
-                   F.size(F.collect_set("retrieved_at")).cast("long").alias("versions")))
+    pick = F.struct(F.col("acceptedvalue"), F.col("valuedate").alias("raw_valuedate"),
+                    *[F.col(c) for c in PAYLOAD])
+    return (rows.groupBy("id", F.col("_month").alias("valuedate"), "retrieved_at")
+            .agg(F.max(pick).alias("_w"))
+            .select("id", "valuedate", "retrieved_at", *[F.col(f"_w.{c}").alias(c)
+                                                         for c in _CHANGE_VALUES]))
+
+
+def _fold(changes: DataFrame) -> DataFrame:
+    """Current row and publication count per id-month from the publication changelog.
+
+    A publication emitted again in a later batch only ever grows, so its
+    greatest emitted row is its newest.
+    """
+    pick = F.struct(F.col("retrieved_at"), *[F.col(c) for c in _CHANGE_VALUES])
+    merged = (changes.groupBy(*KEYS).agg(F.max(pick).alias("_w"))
+              .groupBy("id", "valuedate")
+              .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("versions")))
     return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in PAYLOAD],
                          F.col("_w.acceptedvalue").alias("acceptedvalue"),
                          F.col("_w.retrieved_at").alias("retrieved_at"), "versions").select(*COLUMNS)
@@ -69,7 +87,7 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
-    merge = trig(_merged(feed).writeStream.outputMode("update")
+    merge = trig(_publications(feed).writeStream.outputMode("update")
                  .option("checkpointLocation", os.path.join(checkpoint_dir, "merge"))
                  .foreachBatch(batch_writer(os.path.join(table_dir, "changes")))).start()
     quarantine = trig(with_month(feed).where(F.col("_month").isNull()).drop("_month")
@@ -81,7 +99,11 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained current table: newest emitted row per id and month."""
-    return read_latest(spark, os.path.join(table_dir, "changes"), KEYS, COLUMNS, TABLE_SCHEMA)
+    try:
+        changes = spark.read.schema(CHANGE_SCHEMA).parquet(os.path.join(table_dir, "changes"))
+    except AnalysisException:
+        changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    return _fold(changes)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
