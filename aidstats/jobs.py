@@ -102,6 +102,10 @@ def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_catalog(_ind(spark, data_dir))
 
 
+def indicator_target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.indicator_target_gap(_ind(spark, data_dir))
+
+
 def agency_indicator_scan(spark: SparkSession, data_dir: str, agency: str = "HRA") -> DataFrame:
     return indicators.agency_indicator_scan(_ind(spark, data_dir), agency)
 
@@ -193,6 +197,10 @@ def reason_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.reason_labels(_parsed(spark, data_dir))
 
 
+def reason_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rejections.reason_concentration(_parsed(spark, data_dir))
+
+
 def reason_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.reason_label_history(_parsed(spark, data_dir))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidstats.functions.dates import date_literal, iso_date_prefix, quarter_start, reporting_year
-from aidstats.functions.numbers import rescale
+from aidstats.functions.numbers import ratio, rescale
 from aidstats.operators.aggregates import strict_mean, strict_sum
 from aidstats.operators.series import (
     growth_measures,
@@ -161,6 +161,20 @@ def indicator_catalog(ind: DataFrame) -> DataFrame:
                       "first_month", "last_month", "months")
 
 
+def indicator_target_gap(ind: DataFrame) -> DataFrame:
+    """Current value of every id-month that has a target, against that target.
+
+    ``gap`` is the value minus the target and ``gap_percent`` that gap in
+    percent of the target (null for a zero or missing value).  Value and
+    target come from the same winning row as in the current table.
+    """
+    cur = current_values(ind, versions=False).where(F.col("targetmmr").isNotNull())
+    gap = F.col("acceptedvalue") - F.col("targetmmr")
+    return cur.select("id", "valuedate", "indicator", "acceptedvalue", "targetmmr",
+                      gap.alias("gap"),
+                      (ratio(gap, F.col("targetmmr")) * F.lit(100.0)).alias("gap_percent"))
+
+
 def agency_indicator_scan(ind: DataFrame, agency: str = "HRA") -> DataFrame:
     """Every published row of one agency as stored (the agency-wide extract)."""
     return scan_filtered(ind, agency=agency)

@@ -130,6 +130,32 @@ def denial_reason_panel(parsed: DataFrame) -> DataFrame:
     return _with_changes(detail, [*CENTRE_KEYS, "code"]).select(*PANEL_COLUMNS)
 
 
+def reason_concentration(parsed: DataFrame) -> DataFrame:
+    """How concentrated each centre's rejections are on few reasons, per programme and quarter.
+
+    Detail counts (unreadable ones as 0) are first summed per reason code,
+    then per quarter: ``reasons`` with a positive count, their sum
+    ``detail_total``, the Herfindahl index ``hhi`` (sum of squared shares of
+    that sum, 1 when one reason holds all), ``effective_reasons`` (1 / hhi)
+    and the leading reason's share ``top_share``.  The ratios are null for a
+    quarter whose detail sums to 0.  Both steps are aggregates with map-side
+    partial steps, so no quarter's reasons are collected in one place.
+    """
+    per_code = (parsed.where(~F.col("is_total"))
+                .groupBy(*QUARTER_KEYS, "code")
+                .agg(F.sum(F.coalesce(F.col("count"), F.lit(0.0))).alias("count")))
+    c = F.col("count")
+    out = (per_code.groupBy(*QUARTER_KEYS)
+           .agg(F.count(F.when(c > 0, F.lit(1))).alias("reasons"),
+                F.sum(c).alias("detail_total"),
+                F.sum(c * c).alias("_sq"),
+                F.max(c).alias("_top")))
+    hhi = ratio(F.col("_sq"), F.col("detail_total") * F.col("detail_total"))
+    return out.select(*QUARTER_KEYS, "reasons", "detail_total", hhi.alias("hhi"),
+                      ratio(F.lit(1.0), hhi).alias("effective_reasons"),
+                      ratio("_top", "detail_total").alias("top_share"))
+
+
 def _with_changes(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(
         F.asc_nulls_last("quarter_start_date"),

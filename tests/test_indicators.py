@@ -99,3 +99,21 @@ def test_quarterly_growth_counts_rows(spark):
     assert last["yoy"] == 21.0 / 20.0 and last["qoq"] == 1.0
     assert abs(last["per_increase"] - 5.0) < 1e-9
     assert growth[d(2020, 1)]["per_increase"] == 0.0 and growth[d(2020, 1)]["qoq"] is None
+
+
+def test_target_gap_uses_the_current_row(spark):
+    def row(month, value, target, t):
+        return ("HRA", 3, "Made-up indicator", "Made-up description", month, value, target, t)
+    ind = spark.createDataFrame([
+        row("2023-01-01T00:00:00Z", 80.0, 100.0, ts(0)),
+        row("2023-01-01T00:00:00Z", 90.0, 100.0, ts(30)),      # restated later
+        row("2023-02-01T00:00:00Z", 5.0, 0.0, ts(30)),
+        row("2023-03-01T00:00:00Z", 7.0, None, ts(60)),        # no target: left out
+        row("2023-04-01T00:00:00Z", None, 50.0, ts(90)),
+        row("not a month", 1.0, 1.0, ts(90)),
+    ], TABLE_SCHEMAS["indicator_values"])
+    out = {r["valuedate"]: r for r in indicators.indicator_target_gap(ind).collect()}
+    assert set(out) == {d(2023, 1), d(2023, 2), d(2023, 4)}
+    assert out[d(2023, 1)]["gap"] == -10.0 and out[d(2023, 1)]["gap_percent"] == -10.0
+    assert out[d(2023, 2)]["gap"] == 5.0 and out[d(2023, 2)]["gap_percent"] is None
+    assert out[d(2023, 4)]["gap"] is None and out[d(2023, 4)]["gap_percent"] is None

@@ -104,3 +104,28 @@ def test_reconciliation_and_label_history(spark):
     runs = [(r["description"], r["valid_from"].month, r["valid_to"].month, r["current"])
             for r in R.reason_label_history(parsed).where("code = 'A1'").orderBy("valid_from").collect()]
     assert runs == [("One", 1, 4, False), ("Uno", 7, 7, False), ("One", 10, 10, True)]
+
+
+def test_reason_concentration(spark, raw):
+    out = {r["quarter_start_date"].month: r for r in R.reason_concentration(R.parse_rejections(raw)).collect()}
+    april, july = out[4], out[7]
+    # April: 1000, suppressed (0), 400, 200; July: 2400, 800, 400, 200 (its copy read once).
+    assert april["reasons"] == 3 and april["detail_total"] == 1600.0
+    assert math.isclose(april["hhi"], (1000**2 + 400**2 + 200**2) / 1600**2)
+    assert math.isclose(april["effective_reasons"], 1600**2 / (1000**2 + 400**2 + 200**2))
+    assert math.isclose(april["top_share"], 0.625)
+    assert july["reasons"] == 4 and july["detail_total"] == 3800.0
+    assert math.isclose(july["hhi"], (2400**2 + 800**2 + 400**2 + 200**2) / 3800**2)
+
+
+def test_reason_concentration_merges_codes_and_empty_quarters(spark):
+    parsed = R.parse_rejections(report(spark, [
+        (APRIL, "Total", "300"),
+        (APRIL, "K5-First wording", "100"), (APRIL, "K5-Second wording", "100"),
+        (APRIL, "K6-Other", "100"),
+        (JULY, "Total", "*"), (JULY, "K5-First wording", "*"), (JULY, "K6-Other", "0"),
+    ]))
+    out = {r["quarter_start_date"].month: r for r in R.reason_concentration(parsed).collect()}
+    assert out[4]["reasons"] == 2 and math.isclose(out[4]["hhi"], (200**2 + 100**2) / 300**2)
+    assert out[7]["reasons"] == 0 and out[7]["detail_total"] == 0.0
+    assert out[7]["hhi"] is None and out[7]["effective_reasons"] is None and out[7]["top_share"] is None
