@@ -1,4 +1,17 @@
-"""Micro-batch changelog shared by the incremental loads."""
+"""Micro-batch changelog shared by the incremental loads.
+
+A maintained table lives in one folder:
+
+* ``changes/batch_id=N/`` - the rows micro-batch ``N`` changed;
+* ``snapshots/upto=N/``   - the newest row per key over batches up to ``N``,
+  written by :func:`compact`.
+
+Reading takes the newest snapshot and only the batches after it, so a
+long-running load does not fold its whole history on every read.  Older
+batches and snapshots stay where they are; a failed snapshot write leaves
+no data files (the output committer publishes them only on success), so
+readers then fall back to the snapshot before it.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CHANGES = "changes"
+SNAPSHOTS = "snapshots"
+
 
 def stream_path(path: str) -> str:
     """``path`` as a glob that matches exactly itself.
@@ -32,15 +48,64 @@ def batch_writer(changes_dir: str):
     return write
 
 
-def read_latest(spark: SparkSession, changes_dir: str, keys: Sequence[str],
-                columns: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Newest row per key over all changelog batches (ties: greatest row)."""
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        changes = spark.read.schema(schema.add("batch_id", T.LongType())).parquet(changes_dir)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema).select(*columns)
-    values = [c for c in columns if c not in keys]
+        return spark.createDataFrame([], schema)
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str,
+                     schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    snaps = _read_or_empty(spark, os.path.join(table_dir, SNAPSHOTS),
+                           T.StructType([*_with_batch(schema).fields,
+                                         T.StructField("upto", T.LongType())]))
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
+
+def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
+                schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Newest row per key (greatest ``batch_id``, then greatest row), with its ``batch_id``.
+
+    Reads the newest snapshot and the changelog batches after it (the
+    ``batch_id`` filter prunes whole batch folders); ``upto`` leaves out
+    batches after it.
+    """
+    changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
+    snap, snap_upto = _latest_snapshot(spark, table_dir, schema)
+    if snap is not None:
+        changes = snap.unionByName(changes.where(F.col("batch_id") > F.lit(snap_upto)))
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    values = [c for c in schema.names if c not in keys]
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values]))
     return (changes.groupBy(*keys).agg(newest.alias("_n"))
-            .select(*keys, *[F.col(f"_n.{c}").alias(c) for c in values])
-            .select(*columns))
+            .select(*keys, F.col("_n.batch_id").alias("batch_id"),
+                    *[F.col(f"_n.{c}").alias(c) for c in values]))
+
+
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
+            schema: T.StructType) -> int | None:
+    """Write the newest row per key over all batches so far as a snapshot.
+
+    Returns the last batch the snapshot covers (None when nothing has been
+    loaded).  Batches a running stream adds meanwhile stay for the next
+    read or compaction.  Running it again with no new batch leaves the
+    newest snapshot as it is.
+    """
+    changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    if _latest_snapshot(spark, table_dir, schema)[1] == int(upto):
+        return int(upto)
+    rows = newest_rows(spark, table_dir, keys, schema, upto=int(upto))
+    rows.write.mode("overwrite").parquet(os.path.join(table_dir, SNAPSHOTS, f"upto={int(upto)}"))
+    return int(upto)

@@ -10,6 +10,8 @@ Each micro-batch emits only the publications it changed (update mode) to a
 changelog.  Reading the table folds the changelog per id-month: the row of
 the latest publication wins (a late revision replaces the stored row, an
 older row never does) and ``versions`` counts the publications.
+:func:`compact_current_table` snapshots the changelog so reads start from
+the snapshot and fold only the batches after it.
 
 Rows whose month cannot be read go to a quarantine folder through a
 second, stateless stream with Spark's exactly-once file sink.
@@ -22,7 +24,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from aidstats.plans.indicators import PAYLOAD, with_month
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import TABLE_SCHEMAS, table_path
-from aidstats.streaming._changelog import batch_writer, stream_path
+from aidstats.streaming._changelog import CHANGES, batch_writer, compact, newest_rows, stream_path
 
 KEYS = ("id", "valuedate", "retrieved_at")
 COLUMNS = ("id", "valuedate", "agency", "indicator", "description", "acceptedvalue",
@@ -55,16 +56,15 @@ def _publications(stream: DataFrame) -> DataFrame:
                                                          for c in _CHANGE_VALUES]))
 
 
-def _fold(changes: DataFrame) -> DataFrame:
-    """Current row and publication count per id-month from the publication changelog.
+def _fold(publications: DataFrame) -> DataFrame:
+    """Current row and publication count per id-month from one row per publication.
 
     A publication emitted again in a later batch only ever grows, so its
-    greatest emitted row is its newest.
+    newest emitted row (what :func:`newest_rows` keeps) is its greatest.
     """
     pick = F.struct(F.col("retrieved_at"), *[F.col(c) for c in _CHANGE_VALUES])
-    merged = (changes.groupBy(*KEYS).agg(F.max(pick).alias("_w"))
-              .groupBy("id", "valuedate")
-              .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("versions")))
+    merged = (publications.groupBy("id", "valuedate")
+              .agg(F.max(pick).alias("_w"), F.count(F.lit(1)).alias("versions")))
     return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in PAYLOAD],
                          F.col("_w.acceptedvalue").alias("acceptedvalue"),
                          F.col("_w.retrieved_at").alias("retrieved_at"), "versions").select(*COLUMNS)
@@ -89,7 +89,7 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
 
     merge = trig(_publications(feed).writeStream.outputMode("update")
                  .option("checkpointLocation", os.path.join(checkpoint_dir, "merge"))
-                 .foreachBatch(batch_writer(os.path.join(table_dir, "changes")))).start()
+                 .foreachBatch(batch_writer(os.path.join(table_dir, CHANGES)))).start()
     quarantine = trig(with_month(feed).where(F.col("_month").isNull()).drop("_month")
                       .writeStream.format("parquet").outputMode("append")
                       .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
@@ -99,11 +99,12 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained current table: newest emitted row per id and month."""
-    try:
-        changes = spark.read.schema(CHANGE_SCHEMA).parquet(os.path.join(table_dir, "changes"))
-    except AnalysisException:
-        changes = spark.createDataFrame([], CHANGE_SCHEMA)
-    return _fold(changes)
+    return _fold(newest_rows(spark, table_dir, KEYS, CHANGE_SCHEMA))
+
+
+def compact_current_table(spark: SparkSession, table_dir: str) -> int | None:
+    """Snapshot the publication changelog so later reads skip the batches it covers."""
+    return compact(spark, table_dir, KEYS, CHANGE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each micro-batch is typed like :func:`aidstats.plans.rejections.parse_rejections`,
 reduced to one row per centre, programme, quarter start and code, and
 written to the changelog; the table is the newest row per key, so a re-sent
-row changes nothing and a corrected one replaces the old.  Rows whose
+row changes nothing and a corrected one replaces the old.  A periodic
+:func:`compact_typed_table` keeps reads from folding the whole changelog.  Rows whose
 quarter cannot be read go to a quarantine folder.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from aidstats.plans.rejections import PARSED_COLUMNS, PROGRAMME, RAW_COLUMNS, _typed
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import TABLE_SCHEMAS, table_path
-from aidstats.streaming._changelog import batch_writer, read_latest, stream_path
+from aidstats.streaming._changelog import CHANGES, batch_writer, compact, newest_rows, stream_path
 
 KEYS = ("center", PROGRAMME, "quarter_start_date", "code")
 TABLE_SCHEMA = T.StructType([
@@ -56,7 +57,7 @@ def start_rejection_load(spark: SparkSession, source: str, table_dir: str, check
 
     load = trig(typed.writeStream
                 .option("checkpointLocation", os.path.join(checkpoint_dir, "load"))
-                .foreachBatch(_upsert_batch(os.path.join(table_dir, "changes")))).start()
+                .foreachBatch(_upsert_batch(os.path.join(table_dir, CHANGES)))).start()
     quarantine = trig(typed.where(F.col("quarter_start_date").isNull()).select(*RAW_COLUMNS)
                       .writeStream.format("parquet").outputMode("append")
                       .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
@@ -66,8 +67,12 @@ def start_rejection_load(spark: SparkSession, source: str, table_dir: str, check
 
 def read_typed_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained typed table: newest row per centre, programme, quarter and code."""
-    return read_latest(spark, os.path.join(table_dir, "changes"), KEYS, PARSED_COLUMNS,
-                       TABLE_SCHEMA)
+    return newest_rows(spark, table_dir, KEYS, TABLE_SCHEMA).select(*PARSED_COLUMNS)
+
+
+def compact_typed_table(spark: SparkSession, table_dir: str) -> int | None:
+    """Snapshot the typed table so later reads skip the batches it covers."""
+    return compact(spark, table_dir, KEYS, TABLE_SCHEMA)
 
 
 def run_rejection_load(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,

@@ -69,3 +69,45 @@ def test_replayed_batch_leaves_table_unchanged(spark, small_dir, scratch):
     # Nothing new: a rerun from the checkpoint reads no rows and adds no batch.
     SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt)
     assert SR.read_typed_table(spark, table).count() == before_rows
+
+
+def test_compaction_between_loads_keeps_the_tables(spark, small_dir, scratch):
+    feed = read_table(spark, small_dir, "indicator_values")
+    report = read_table(spark, small_dir, "rejection_report")
+    a, b = feed.randomSplit([0.5, 0.5], seed=5)
+    r1, r2 = report.randomSplit([0.5, 0.5], seed=6)
+    isrc, itab, ick = (os.path.join(scratch, "ind", x) for x in ("source", "table", "checkpoint"))
+    rsrc, rtab, rck = (os.path.join(scratch, "rej", x) for x in ("source", "table", "checkpoint"))
+    write_parts(b, isrc, 0, 2)
+    write_parts(r2, rsrc, 0, 2)
+    SI.run_indicator_upsert(spark, os.path.join(isrc, "*"), itab, ick, max_files_per_trigger=1)
+    SR.run_rejection_load(spark, os.path.join(rsrc, "*"), rtab, rck, max_files_per_trigger=1)
+    first_i = SI.compact_current_table(spark, itab)
+    first_r = SR.compact_typed_table(spark, rtab)
+    assert first_i is not None and first_r is not None
+    write_parts(a, isrc, 10, 2)
+    write_parts(b.sample(fraction=0.3, seed=2), isrc, 20, 1)           # re-sent rows
+    write_parts(r1, rsrc, 10, 2)
+    SI.run_indicator_upsert(spark, os.path.join(isrc, "*"), itab, ick, max_files_per_trigger=1)
+    SR.run_rejection_load(spark, os.path.join(rsrc, "*"), rtab, rck, max_files_per_trigger=1)
+    # Reads before the second compaction combine the snapshot with the newer batches.
+    assert same_rows(SI.read_current_table(spark, itab), indicators.indicator_current_values(feed))
+    assert same_rows(SR.read_typed_table(spark, rtab), rejections.rejection_report_parse(report))
+    second_i = SI.compact_current_table(spark, itab)
+    assert second_i > first_i and SI.compact_current_table(spark, itab) == second_i
+    assert same_rows(SI.read_current_table(spark, itab), indicators.indicator_current_values(feed))
+
+
+def test_snapshot_covers_its_batches(spark, small_dir, scratch):
+    report = read_table(spark, small_dir, "rejection_report")
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "checkpoint"))
+    write_parts(report, source, 0, 1)
+    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt)
+    upto = SR.compact_typed_table(spark, table)
+    before = SR.read_typed_table(spark, table)
+    # A folder for an already covered batch (made up for the test) is not read
+    # once the snapshot exists.
+    # Its rows would win every tie, so reading them would change the table.
+    stray = before.limit(5).withColumn("quarter_end_date", F.to_date(F.lit("2999-12-31")))
+    stray.write.mode("append").parquet(os.path.join(table, "changes", f"batch_id={upto}"))
+    assert SR.read_typed_table(spark, table).where("year(quarter_end_date) = 2999").count() == 0
