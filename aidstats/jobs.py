@@ -9,16 +9,44 @@ the settings of the regular monthly and quarterly reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidstats.plans import combined, exports, indicators, rejections, state
 from aidstats.session import new_work_dir
-from aidstats.sources.tables import Tables
+from aidstats.sources.sinks import write_csv_export
+from aidstats.sources.tables import Tables, scan_csv
 from aidstats.streaming import indicators as indicator_stream
 from aidstats.streaming import rejections as rejection_stream
 
 
+# Written outputs ------------------------------------------------------------
+
+def _written_export(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
+                    order: list[Column] | None = None) -> DataFrame:
+    """Write ``df`` as the CSV export ``name`` and return the rows as written.
+
+    Without ``out_dir`` the export goes to a new folder below the session's
+    checkpoint folder.  The small export is read back with the result's
+    schema, which costs a scan of one file rather than a second run of the
+    plan over the source tables.
+    """
+    path = os.path.join(out_dir or new_work_dir(spark, "exports"), name)
+    write_csv_export(df, path)
+    back = scan_csv(spark, path, df.schema)
+    return back.orderBy(*order) if order else back
+
+
+def _written_table(spark: SparkSession, table: DataFrame, quarantine: DataFrame,
+                   out_dir: str) -> DataFrame:
+    """Write a table and its quarantine as Parquet under ``out_dir``; return the table as written."""
+    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    table.write.mode("overwrite").parquet(os.path.join(out_dir, "table"))
+    return spark.read.parquet(os.path.join(out_dir, "table"))
+
+
 # State extracts -------------------------------------------------------------
 
 def _rates(t: Tables) -> DataFrame:
@@ -81,8 +109,13 @@ def _ind(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).indicator_values
 
 
-def indicator_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.indicator_current_values(_ind(spark, data_dir))
+def indicator_current_values(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Write the merged current table and the quarantined rows; return the written table."""
+    ind = _ind(spark, data_dir)
+    return _written_table(spark, indicators.indicator_current_values(ind),
+                          indicators.indicator_quarantine(ind),
+                          out_dir or new_work_dir(spark, "indicator_current_values"))
 
 
 def indicator_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +149,11 @@ def indicator_rows_limited(spark: SparkSession, data_dir: str,
     return indicators.indicator_rows_limited(_ind(spark, data_dir), indicator_id, limit)
 
 
-def caseload_monthly(spark: SparkSession, data_dir: str, ids=(indicators.CASELOAD_ID,)) -> DataFrame:
-    return indicators.caseload_monthly(_ind(spark, data_dir), ids)
+def caseload_monthly(spark: SparkSession, data_dir: str, ids=(indicators.CASELOAD_ID,),
+                     out_dir: str | None = None) -> DataFrame:
+    """Write the caseload export and return it as written."""
+    return _written_export(spark, indicators.caseload_monthly(_ind(spark, data_dir), ids),
+                           "caseload_monthly", out_dir)
 
 
 def caseload_yearly_mean(spark: SparkSession, data_dir: str, ids=(indicators.CASELOAD_ID,)) -> DataFrame:
@@ -125,14 +161,20 @@ def caseload_yearly_mean(spark: SparkSession, data_dir: str, ids=(indicators.CAS
 
 
 def applications_monthly(spark: SparkSession, data_dir: str,
-                         ids=(indicators.APPLICATIONS_ID,)) -> DataFrame:
-    return indicators.applications_monthly(_ind(spark, data_dir), ids)
+                         ids=(indicators.APPLICATIONS_ID,), out_dir: str | None = None) -> DataFrame:
+    """Write the applications export and return it as written."""
+    return _written_export(spark, indicators.applications_monthly(_ind(spark, data_dir), ids),
+                           "applications_monthly", out_dir)
 
 
 def acceptance_rate_monthly(spark: SparkSession, data_dir: str,
                             ids=(indicators.ACCEPTANCE_RATE_ID,),
-                            repair_dates=indicators.ACCEPTANCE_REPAIR_DATES) -> DataFrame:
-    return indicators.acceptance_rate_monthly(_ind(spark, data_dir), ids, repair_dates)
+                            repair_dates=indicators.ACCEPTANCE_REPAIR_DATES,
+                            out_dir: str | None = None) -> DataFrame:
+    """Write the acceptance-rate export and return it as written."""
+    return _written_export(
+        spark, indicators.acceptance_rate_monthly(_ind(spark, data_dir), ids, repair_dates),
+        "acceptance_rate_monthly", out_dir)
 
 
 def indicator_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +208,13 @@ def _panel_parts(spark: SparkSession, data_dir: str):
     return rejections.denial_reason_panel(parsed), rejections.reason_labels(parsed)
 
 
-def rejection_report_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parsed(spark, data_dir)
+def rejection_report_parse(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the typed table and the quarantined rows; return the written table."""
+    raw = Tables(spark, data_dir).rejection_report
+    return _written_table(spark, rejections.rejection_report_parse(raw),
+                          rejections.rejection_quarantine(raw),
+                          out_dir or new_work_dir(spark, "rejection_report_parse"))
 
 
 def rejection_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +232,11 @@ def rejection_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 def quarterly_denial_totals(spark: SparkSession, data_dir: str,
                             since: str = rejections.TOTALS_EXPORT_FROM,
-                            programme: str | None = None) -> DataFrame:
-    return rejections.quarterly_denial_totals(_parsed(spark, data_dir), since, programme)
+                            programme: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the Totals export, newest quarter first, and return it as written."""
+    totals = rejections.quarterly_denial_totals(_parsed(spark, data_dir), since, programme)
+    order = [F.col("center"), F.col(rejections.PROGRAMME), F.desc("quarter_start_date")]
+    return _written_export(spark, totals, "quarterly_denial_totals", out_dir, order)
 
 
 def denial_reason_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,15 +285,21 @@ def reason_highlight(spark: SparkSession, data_dir: str, code: str = rejections.
     return rejections.reason_highlight(panel, labels, code, since)
 
 
-def denial_reason_matrix(spark: SparkSession, data_dir: str, k: int = 8,
-                         pooled: str = "max") -> DataFrame:
+def _reason_matrix(spark: SparkSession, data_dir: str, k: int, pooled: str) -> DataFrame:
     panel, labels = _panel_parts(spark, data_dir)
     ranking = rejections.reason_ranking(panel, labels)
     return rejections.denial_reason_matrix(panel, ranking, labels, k, pooled=pooled)
 
 
+def denial_reason_matrix(spark: SparkSession, data_dir: str, k: int = 8,
+                         pooled: str = "max", out_dir: str | None = None) -> DataFrame:
+    """Write the reason-matrix export and return it as written."""
+    return _written_export(spark, _reason_matrix(spark, data_dir, k, pooled),
+                           "denial_reason_matrix", out_dir)
+
+
 def denial_reason_matrix_pooled_sum(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    return denial_reason_matrix(spark, data_dir, k, pooled="sum")
+    return _reason_matrix(spark, data_dir, k, pooled="sum")
 
 
 def denial_reason_matrix_wide(spark: SparkSession, data_dir: str, center: str | None = None,

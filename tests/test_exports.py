@@ -40,3 +40,30 @@ def test_export_reports_rows_and_rerun(spark, data_root, scratch):
     second = {r["report"]: r["rows"] for r in jobs.export_reports(spark, data_dir, out).collect()}
     assert second == first
     assert sorted(before.values()) == sorted(contents().values())
+
+
+def test_export_jobs_write_what_they_return(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    for name in ("caseload_monthly", "applications_monthly", "acceptance_rate_monthly",
+                 "quarterly_denial_totals", "denial_reason_matrix"):
+        out = os.path.join(scratch, name)
+        returned = getattr(jobs, name)(spark, data_dir, out_dir=out)
+        written = scan_csv(spark, os.path.join(out, name), returned.schema)
+        assert returned.count() == written.count() and not returned.exceptAll(written).count(), name
+
+
+def test_table_jobs_write_table_and_quarantine(spark, data_root, scratch):
+    from aidstats.plans import indicators, rejections
+    from aidstats.sources.tables import read_table
+    data_dir = os.path.join(data_root, "odd")
+    ind, raw = read_table(spark, data_dir, "indicator_values"), read_table(spark, data_dir, "rejection_report")
+    for job, plan, quarantine, source in (
+            (jobs.indicator_current_values, indicators.indicator_current_values(ind),
+             indicators.indicator_quarantine(ind), ind),
+            (jobs.rejection_report_parse, rejections.rejection_report_parse(raw),
+             rejections.rejection_quarantine(raw), raw)):
+        out = os.path.join(scratch, job.__name__)
+        table = job(spark, data_dir, out_dir=out)
+        assert table.count() == plan.count() and not table.exceptAll(plan).count()
+        kept = spark.read.parquet(os.path.join(out, "quarantine"))
+        assert kept.count() == quarantine.count() and not kept.exceptAll(quarantine.select(*kept.columns)).count()

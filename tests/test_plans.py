@@ -6,10 +6,26 @@ import os
 import pytest
 
 from aidstats import jobs
+from aidstats.plans import exports, indicators, rejections
+from aidstats.sources.tables import Tables
 
 SKIP = {"export_reports", "indicator_incremental_upsert", "rejection_report_incremental"}
 NAMES = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
          if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in SKIP]
+EXPORTS = {"caseload_monthly", "applications_monthly", "acceptance_rate_monthly",
+           "quarterly_denial_totals", "denial_reason_matrix"}
+
+
+def planned(spark, name, data_dir):
+    """The lazy plan of a job; jobs that write their result are planned without writing."""
+    t = Tables(spark, data_dir)
+    if name in EXPORTS:
+        return exports.published_exports(t.indicator_values, t.rejection_report)[name]
+    if name == "indicator_current_values":
+        return indicators.indicator_current_values(t.indicator_values)
+    if name == "rejection_report_parse":
+        return rejections.rejection_report_parse(t.rejection_report)
+    return getattr(jobs, name)(spark, data_dir)
 
 
 def plan_text(df):
@@ -18,13 +34,13 @@ def plan_text(df):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_no_python_evaluation(spark, data_root, name):
-    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    text = plan_text(planned(spark, name, os.path.join(data_root, "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
 
 
 def test_series_filter_reaches_the_scan(spark, data_root):
-    text = plan_text(jobs.caseload_monthly(spark, os.path.join(data_root, "sf0.001")))
+    text = plan_text(planned(spark, "caseload_monthly", os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,4167)]" in text
     assert "description" not in text.split("ReadSchema:")[1].split("\n")[0]
 
@@ -53,6 +69,6 @@ def test_panel_shuffles(spark, data_root):
 def test_merges_reduce_before_the_shuffle(spark, data_root):
     for name in ("indicator_current_values", "indicator_running_total", "indicator_revision_report",
                  "rejection_report_parse", "monthly_approval_rate"):
-        text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+        text = plan_text(planned(spark, name, os.path.join(data_root, "sf0.001")))
         below_first_shuffle = text[text.rfind("Exchange hashpartitioning"):]
         assert "Aggregate" in below_first_shuffle, name
