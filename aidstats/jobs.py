@@ -10,6 +10,7 @@ the settings of the regular monthly and quarterly reports.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,15 @@ def _written_export(spark: SparkSession, df: DataFrame, name: str, out_dir: str
 
 def _written_table(spark: SparkSession, table: DataFrame, quarantine: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Write a table and its quarantine as Parquet under ``out_dir``; return the table as written."""
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    table.write.mode("overwrite").parquet(os.path.join(out_dir, "table"))
+    """Write a table and its quarantine as Parquet under ``out_dir``; return the table as written.
+
+    The two writes are independent jobs over the same source and are
+    submitted together, so they share the task slots.
+    """
+    outputs = {"table": table, "quarantine": quarantine}
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda name: outputs[name].write.mode("overwrite").parquet(
+            os.path.join(out_dir, name)), outputs))
     return spark.read.parquet(os.path.join(out_dir, "table"))
 
 
