@@ -72,3 +72,12 @@ def test_merges_reduce_before_the_shuffle(spark, data_root):
         text = plan_text(planned(spark, name, os.path.join(data_root, "sf0.001")))
         below_first_shuffle = text[text.rfind("Exchange hashpartitioning"):]
         assert "Aggregate" in below_first_shuffle, name
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_no_single_partition_step(spark, data_root, name):
+    # No global window or sort funnels all rows into one task; row caps and
+    # top-k picks are per-task top-n steps merged at the end.
+    text = plan_text(planned(spark, name, os.path.join(data_root, "sf0.001")))
+    assert "SinglePartition" not in text
+    assert not [line for line in text.splitlines() if "Window [" in line and "], []," in line]
