@@ -80,6 +80,10 @@ def denial_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.denial_category_shares(Tables(spark, data_dir).case_denials)
 
 
+def approval_rate_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.approval_rate_yoy(_rates(Tables(spark, data_dir)))
+
+
 def state_total_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.state_total_approval_rate(_rates(Tables(spark, data_dir)))
 

@@ -76,6 +76,23 @@ def monthly_approval_rate(openings: DataFrame, denials: DataFrame) -> DataFrame:
                     "total_processed", "approval_rate"))
 
 
+def approval_rate_yoy(rates: DataFrame) -> DataFrame:
+    """Each district-month's approval rate against the same month a year earlier.
+
+    The earlier month is matched by calendar (district and the date twelve
+    months back), not by row position, so a missing month gives a null
+    comparison rather than a shifted one.  Both sides hold one row per
+    district-month, so the join is one-to-one and no key can fan out.
+    ``change`` is the difference of the two rates.
+    """
+    now = rates.select("district", "date", "approval_rate")
+    year_before = rates.select("district", F.add_months("date", 12).alias("date"),
+                               F.col("approval_rate").alias("prior_year_rate"))
+    return (now.join(year_before, ["district", "date"], "left")
+            .select("district", "date", "approval_rate", "prior_year_rate",
+                    (F.col("approval_rate") - F.col("prior_year_rate")).alias("change")))
+
+
 def outcome_mix(rates: DataFrame) -> DataFrame:
     """Openings and denials of each district-month in long form, with shares of the month."""
     processed = F.col("total_openings") + F.col("total_denials")

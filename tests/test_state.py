@@ -93,3 +93,24 @@ def test_result_does_not_depend_on_partitioning(district):
     one = state.monthly_approval_rate(op.coalesce(1), de.coalesce(1)).collect()
     many = state.monthly_approval_rate(op.repartition(7), de.repartition(5)).collect()
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
+
+
+def test_approval_rate_yoy_matches_by_calendar(spark):
+    op = openings(spark, [
+        ("Alder County", 2022, "January", 50.0), ("Alder County", 2022, "March", 10.0),
+        ("Alder County", 2023, "January", 30.0), ("Alder County", 2023, "February", 20.0),
+        ("Alder County", 2023, "March", 10.0)])
+    de = denials(spark, [
+        ("Alder County", 2022, "January", (50.0, 0.0, 0.0, 0.0, 0.0, 0.0)),
+        ("Alder County", 2022, "March", (0.0,) * 6),
+        ("Alder County", 2023, "January", (10.0, 0.0, 0.0, 0.0, 0.0, 0.0)),
+        ("Alder County", 2023, "February", (20.0, 0.0, 0.0, 0.0, 0.0, 0.0)),
+        ("Alder County", 2023, "March", (None, 0.0, 0.0, 0.0, 0.0, 0.0))])
+    out = {(r["date"].year, r["date"].month): r
+           for r in state.approval_rate_yoy(state.monthly_approval_rate(op, de)).collect()}
+    assert out[(2023, 1)]["prior_year_rate"] == 0.5 and out[(2023, 1)]["change"] == 0.25
+    # No February 2022: no comparison, even though January 2023 is the row before.
+    assert out[(2023, 2)]["prior_year_rate"] is None and out[(2023, 2)]["change"] is None
+    # March 2023 has a missing denial count, so its rate and change are missing.
+    assert out[(2023, 3)]["approval_rate"] is None and out[(2023, 3)]["prior_year_rate"] == 1.0
+    assert out[(2022, 1)]["prior_year_rate"] is None
