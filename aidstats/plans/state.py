@@ -11,7 +11,7 @@ shuffle carries at most one row per district-month and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidstats.functions.dates import month_number, month_start, quarter_start
@@ -79,18 +79,17 @@ def monthly_approval_rate(openings: DataFrame, denials: DataFrame) -> DataFrame:
 def approval_rate_yoy(rates: DataFrame) -> DataFrame:
     """Each district-month's approval rate against the same month a year earlier.
 
-    The earlier month is matched by calendar (district and the date twelve
-    months back), not by row position, so a missing month gives a null
-    comparison rather than a shifted one.  Both sides hold one row per
-    district-month, so the join is one-to-one and no key can fan out.
-    ``change`` is the difference of the two rates.
+    The earlier month is matched by calendar, not by row position: a range
+    window over the month number (``year * 12 + month``) reads the row
+    exactly twelve months back, so a missing month gives a null comparison
+    rather than a shifted one.  The window holds one district's months and
+    the rates are computed once.  ``change`` is the difference of the rates.
     """
-    now = rates.select("district", "date", "approval_rate")
-    year_before = rates.select("district", F.add_months("date", 12).alias("date"),
-                               F.col("approval_rate").alias("prior_year_rate"))
-    return (now.join(year_before, ["district", "date"], "left")
-            .select("district", "date", "approval_rate", "prior_year_rate",
-                    (F.col("approval_rate") - F.col("prior_year_rate")).alias("change")))
+    months = F.col("year") * F.lit(12) + F.col("month")
+    year_back = Window.partitionBy("district").orderBy(months).rangeBetween(-12, -12)
+    prior = F.first("approval_rate").over(year_back)
+    return rates.select("district", "date", "approval_rate", prior.alias("prior_year_rate"),
+                        (F.col("approval_rate") - prior).alias("change"))
 
 
 def outcome_mix(rates: DataFrame) -> DataFrame:
