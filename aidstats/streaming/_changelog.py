@@ -70,16 +70,9 @@ def _latest_snapshot(spark: SparkSession, table_dir: str,
     return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
 
 
-def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """Newest row per key (greatest ``batch_id``, then greatest row), with its ``batch_id``.
-
-    Reads the newest snapshot and the changelog batches after it (the
-    ``batch_id`` filter prunes whole batch folders); ``upto`` leaves out
-    batches after it.
-    """
-    changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
-    snap, snap_upto = _latest_snapshot(spark, table_dir, schema)
+def _fold_newest(changes: DataFrame, snapshot: tuple[DataFrame | None, int | None],
+                 keys: Sequence[str], schema: T.StructType, upto: int | None) -> DataFrame:
+    snap, snap_upto = snapshot
     if snap is not None:
         changes = snap.unionByName(changes.where(F.col("batch_id") > F.lit(snap_upto)))
     if upto is not None:
@@ -91,6 +84,18 @@ def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
                     *[F.col(f"_n.{c}").alias(c) for c in values]))
 
 
+def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
+                schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Newest row per key (greatest ``batch_id``, then greatest row), with its ``batch_id``.
+
+    Reads the newest snapshot and the changelog batches after it (the
+    ``batch_id`` filter prunes whole batch folders); ``upto`` leaves out
+    batches after it.
+    """
+    changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
+    return _fold_newest(changes, _latest_snapshot(spark, table_dir, schema), keys, schema, upto)
+
+
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
             schema: T.StructType) -> int | None:
     """Write the newest row per key over all batches so far as a snapshot.
@@ -104,8 +109,9 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
     upto = changes.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    if _latest_snapshot(spark, table_dir, schema)[1] == int(upto):
+    snapshot = _latest_snapshot(spark, table_dir, schema)
+    if snapshot[1] == int(upto):
         return int(upto)
-    rows = newest_rows(spark, table_dir, keys, schema, upto=int(upto))
+    rows = _fold_newest(changes, snapshot, keys, schema, int(upto))
     rows.write.mode("overwrite").parquet(os.path.join(table_dir, SNAPSHOTS, f"upto={int(upto)}"))
     return int(upto)
