@@ -315,22 +315,29 @@ def denial_reason_matrix_pooled_sum(spark: SparkSession, data_dir: str, k: int =
 
 def denial_reason_matrix_wide(spark: SparkSession, data_dir: str, center: str | None = None,
                               programme: str = rejections.CASH_ASSISTANCE,
-                              k: int = 8) -> DataFrame:
+                              k: int = 8, work_dir: str | None = None) -> DataFrame:
     """The matrix of one centre and programme, one column per label.
 
     Without ``center`` the centre with the most published rejections in
-    ``programme`` is taken.
+    ``programme`` is taken (chosen inside the plan).  Only that centre's
+    rows build the panel and ranking, which are per centre and programme
+    anyway.  The long matrix (quarters by labels of one centre) is written
+    once below ``work_dir`` (default: a new folder below the session's
+    checkpoint folder), so reading its label list and pivoting it do not
+    run the plan over the report twice.
     """
     parsed = _parsed(spark, data_dir)
-    panel, labels = rejections.denial_reason_panel(parsed), rejections.reason_labels(parsed)
-    ranking = rejections.reason_ranking(panel, labels)
-    long = rejections.denial_reason_matrix(panel.where(F.col(rejections.PROGRAMME) == programme),
-                                           ranking, labels, k)
+    labels = rejections.reason_labels(parsed)
+    rows = parsed.where(F.col(rejections.PROGRAMME) == F.lit(programme))
     if center is None:
-        one = long.join(rejections.largest_centre(parsed, programme), "center", "left_semi")
+        rows = rows.join(rejections.largest_centre(parsed, programme), "center", "left_semi")
     else:
-        one = long.where(F.col("center") == F.lit(center))
-    return rejections.matrix_wide(one.drop("center", rejections.PROGRAMME))
+        rows = rows.where(F.col("center") == F.lit(center))
+    panel = rejections.denial_reason_panel(rows)
+    long = rejections.denial_reason_matrix(panel, rejections.reason_ranking(panel, labels), labels, k)
+    path = os.path.join(work_dir or new_work_dir(spark, "reason_matrix_wide"), "long")
+    long.drop("center", rejections.PROGRAMME).write.mode("overwrite").parquet(path)
+    return rejections.matrix_wide(spark.read.parquet(path))
 
 
 def citywide_reason_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from aidstats.plans import rejections as R
 from aidstats.sources.tables import TABLE_SCHEMAS
@@ -129,3 +130,21 @@ def test_reason_concentration_merges_codes_and_empty_quarters(spark):
     assert out[4]["reasons"] == 2 and math.isclose(out[4]["hhi"], (200**2 + 100**2) / 300**2)
     assert out[7]["reasons"] == 0 and out[7]["detail_total"] == 0.0
     assert out[7]["hhi"] is None and out[7]["effective_reasons"] is None and out[7]["top_share"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_matrix_job_equals_full_matrix_of_its_centre(spark, data_root, folder):
+    import os
+    from aidstats import jobs
+    from aidstats.sources.tables import read_table
+    data_dir = os.path.join(data_root, folder)
+    parsed = R.parse_rejections(read_table(spark, data_dir, "rejection_report"))
+    panel, labels = R.denial_reason_panel(parsed), R.reason_labels(parsed)
+    full = R.denial_reason_matrix(panel, R.reason_ranking(panel, labels), labels)
+    [centre] = [r["center"] for r in R.largest_centre(parsed, R.CASH_ASSISTANCE).collect()]
+    expected = R.matrix_wide(full.where((F.col("center") == centre)
+                                        & (F.col(R.PROGRAMME) == R.CASH_ASSISTANCE))
+                             .drop("center", R.PROGRAMME))
+    got = jobs.denial_reason_matrix_wide(spark, data_dir)
+    assert got.columns == expected.columns
+    assert got.count() == expected.count() and not got.exceptAll(expected).count()
