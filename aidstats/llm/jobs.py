@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidstats.llm._pieces import read_model
+from aidstats.llm.language import add_language, fit_languages, held_out
+from aidstats.llm.licenses import find_licenses
+from aidstats.llm.mixing import plan_mix
+from aidstats.llm.personal_data import KINDS, find_personal_data, fit_potentials
+from aidstats.llm.segmentation import encode
 from aidstats.llm.simhash import near_duplicate_groups
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -17,3 +30,38 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near duplicates: three-word shingles, fingerprints at most two bits apart."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Predict every document's language with models fitted on three quarters of the labelled ones."""
+    docs = read_documents(spark, data_dir)
+    model = read_model(model_file or piece_model())
+    languages = fit_languages(docs.where(~held_out(F.col("doc_id"))), model)
+    found = add_language(docs.select("doc_id", "text"), languages, model, keep=["doc_id"])
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document as a reproducible random segmentation into pieces."""
+    pieces = encode(read_documents(spark, data_dir), read_model(model_file or piece_model()))
+    return pieces.withColumn("n_pieces", F.when(F.col("pieces").isNotNull(), F.size("pieces").cast("long")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    planned = plan_mix(read_documents(spark, data_dir))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document, with a digest of the patterns' finds."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, fit_potentials(docs))
+    number = lambda kind: F.size(F.filter("base", lambda span: span.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, KINDS), F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return find_licenses(read_documents(spark, data_dir))
