@@ -11,9 +11,13 @@ from aidstats.llm._pieces import read_model
 from aidstats.llm.language import add_language, fit_languages, held_out
 from aidstats.llm.licenses import find_licenses
 from aidstats.llm.mixing import plan_mix
+from aidstats.llm.outliers import judge
 from aidstats.llm.personal_data import KINDS, find_personal_data, fit_potentials
+from aidstats.llm.quality import add_quality, co_train
 from aidstats.llm.segmentation import encode
 from aidstats.llm.simhash import near_duplicate_groups
+from aidstats.llm.token_files import checksums, encode_to_files, read_token_files
+from aidstats.session import new_work_dir
 
 
 def piece_model() -> str:
@@ -65,3 +69,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return find_licenses(read_documents(spark, data_dir))
+
+
+def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write every document's token ids to compact files and check what is read back from them."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = new_work_dir(spark, "token-files")
+    codebook = encode_to_files(read_documents(spark, data_dir), definition, 1, path)
+    return checksums(read_token_files(spark.read.parquet(path), codebook))
+
+
+def statistic_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its text statistics within its language and source."""
+    return judge(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; good documents are labelled as such and not toxic."""
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good"))
+    return add_quality(docs, co_train(docs, labels))
