@@ -24,7 +24,7 @@ from aidstats.llm._text import filled, in_chunks, split_words, sums
 BUCKETS = 1 << 18
 #: Labelled and unlabelled documents that the classifiers are fitted on, each at most about so many; rounds; and how sure a label must be to be passed on.
 SAMPLE, ROUNDS, SURE = 20_000, 2, 0.98
-#: Features whose log odds are nearer to 0 than so many standard errors don't count.
+#: Features whose log odds are not below 0 by so many standard errors don't count.
 SIGNIFICANT = 4.0
 
 
@@ -72,14 +72,15 @@ def _features(batch: pa.RecordBatch) -> tuple[tuple[np.ndarray, np.ndarray], ...
     return word_features(text), page_features(batch.column("source"), batch.column("lang"), text)
 
 
-def _fit(sizes: np.ndarray, features: np.ndarray, good: np.ndarray) -> View:
-    """Naive Bayes on documents with known labels, calibrated on them by logistic regression."""
+def _fit(sizes: np.ndarray, features: np.ndarray, good: np.ndarray, given: np.ndarray) -> View:
+    """Naive Bayes on all these documents, calibrated by logistic regression on those whose labels were given."""
     owner = np.repeat(good, sizes)
     yes, no = (np.bincount(features[owner == side], minlength=BUCKETS) + 0.5 for side in (True, False))
     n_yes, n_no = good.sum() + 1, (~good).sum() + 1
     odds = np.log(yes / n_yes) - np.log(no / n_no)
-    view = View(np.where(np.abs(odds) > SIGNIFICANT * np.sqrt(1 / yes + 1 / no), odds, 0.0))
-    raw = np.clip(view.log_odds(sizes, features), -10, 10)
+    # Only features that speak against a document count: ordinary words in a long text must not outweigh an insult.
+    view = View(np.where(odds < -SIGNIFICANT * np.sqrt(1 / yes + 1 / no), odds, 0.0))
+    raw, good = np.clip(view.log_odds(sizes, features), -10, 10)[given], good[given]
     design, step = np.stack((raw, np.ones(len(raw))), axis=1), np.array([0.5, 0.0])
     for _ in range(50):
         share = 1 / (1 + np.exp(-np.clip(design @ step, -30, 30)))
@@ -131,7 +132,7 @@ def co_train(df: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int
     prior = float(np.log((truth[labelled].sum() + 1) / ((~truth[labelled]).sum() + 1)))
     taught = [(labelled, truth), (labelled, truth)]
     for turn in range(rounds + 1):
-        views = [_fit(*_chosen(side, use), answers[use]) for side, (use, answers) in zip(data, taught)]
+        views = [_fit(*_chosen(side, use), answers[use], labelled[use]) for side, (use, answers) in zip(data, taught)]
         if turn < rounds:
             scores = [view.log_odds(*side) for view, side in zip(views, data)]
             sure = np.log(SURE / (1 - SURE))
