@@ -10,6 +10,7 @@ itself, from any of its checkpoints, which keep the bit offset of every
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ LONGEST_CODE = 20
 CHECKPOINT = 256
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a worker remembers, at most.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 _PLAIN = re.compile("[!-~]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
@@ -43,12 +44,12 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
         self.model = Tokenizer(self.full.model)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, words: list[str]) -> list[np.ndarray]:
+    def __call__(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [word for word in words if word not in self.known]
@@ -57,10 +58,10 @@ class WordEncoder:
         parts = list({part for found in cut.values() for part in found})
         ids = dict(zip(parts, self._encode(self.model, parts)))
         for word, found in cut.items():
-            self.known[word] = np.array([i for part in found for i in ids[part]], np.uint32)
+            self.known[word] = b"".join([ids[part] for part in found])
         other = [word for word in new if word not in cut]
         for word, found in zip(other, self._encode(self.full, other)):
-            self.known[word] = np.array(found, np.uint32)
+            self.known[word] = found
         return [self.known[word] for word in words]
 
 
@@ -75,8 +76,8 @@ def encode_texts(df: DataFrame, definition: str, end_id: int, key: str = "doc_id
         counts, words = split_words(batch.column(text))
         coded = words.dictionary_encode()
         known = _encoder(definition)(coded.dictionary.to_pylist())
-        sizes = np.array([len(ids) for ids in known], np.int64)
-        table = np.concatenate([*known, np.zeros(0, np.uint32)])
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        table = np.frombuffer(b"".join(known), np.uint32)
         index = coded.indices.to_numpy() if len(words) else np.zeros(0, np.int64)
         ids = table[ragged(starts_of(sizes)[index], sizes[index])]
         ends = np.cumsum(sums(sizes[index], counts))
