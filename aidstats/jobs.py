@@ -2,8 +2,9 @@
 
 ``data_dir`` holds one Parquet dataset per table (``case_openings``,
 ``case_closings``, ``case_denials``, ``indicator_values``,
-``rejection_report``).  Each job scans what it needs and returns a lazy
-DataFrame; nothing runs until the caller acts on it.  Parameters default to
+``rejection_report``).  Each job scans what it needs.  Most return a lazy
+DataFrame; the exports, the table jobs and the incremental loads write their
+output when called and return what they wrote.  Parameters default to
 the settings of the regular monthly and quarterly reports.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from aidstats.plans import combined, exports, indicators, rejections, state
 from aidstats.session import new_work_dir
 from aidstats.sources.sinks import write_csv_export
-from aidstats.sources.tables import Tables, scan_csv
+from aidstats.sources.tables import Tables
 from aidstats.streaming import indicators as indicator_stream
 from aidstats.streaming import rejections as rejection_stream
 
@@ -27,16 +28,18 @@ from aidstats.streaming import rejections as rejection_stream
 
 def _written_export(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
                     order: list[Column] | None = None) -> DataFrame:
-    """Write ``df`` as the CSV export ``name`` and return the rows as written.
+    """Write ``df`` as the CSV export ``name`` and return its typed rows.
 
     Without ``out_dir`` the export goes to a new folder below the session's
-    checkpoint folder.  The small export is read back with the result's
-    schema, which costs a scan of one file rather than a second run of the
-    plan over the source tables.
+    checkpoint folder.  The result is stored once as Parquet; the CSV and the
+    returned rows both come from there, as CSV can't tell an empty text or the
+    text ``NA`` from a missing value.
     """
     path = os.path.join(out_dir or new_work_dir(spark, "exports"), name)
-    write_csv_export(df, path)
-    back = scan_csv(spark, path, df.schema)
+    rows = new_work_dir(spark, "export-rows")
+    df.write.parquet(rows)
+    back = spark.read.schema(df.schema).parquet(rows)
+    write_csv_export(back.orderBy(*(order or back.columns)), path)
     return back.orderBy(*order) if order else back
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aidstats.plans import indicators, rejections
+from aidstats.session import new_work_dir
 from aidstats.sources.sinks import write_csv_export
 
 
@@ -39,13 +40,17 @@ def write_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir: s
 
     The exports are independent small jobs, so they are submitted together
     from a thread pool and share the cluster's task slots instead of each
-    leaving most of them idle.  The count reads the written files back,
-    which is a cheap scan, instead of running the export's plan a second time.
+    leaving most of them idle.  Each result is stored once as Parquet, from
+    which its rows are counted and its CSV is written in a fixed order.
     """
     def write_and_count(name: str) -> tuple[str, int]:
         path = os.path.join(out_dir, name)
-        write_csv_export(exports[name], path)
-        return name, spark.read.option("header", True).csv(path).count()
+        rows = new_work_dir(spark, "export-rows")
+        exports[name].write.parquet(rows)
+        stored = spark.read.parquet(rows)
+        newest_first = [F.col(stored.columns[0]).desc(), *stored.columns[1:]]
+        write_csv_export(stored.orderBy(*(newest_first if name == "quarterly_denial_totals" else stored.columns)), path)
+        return name, stored.count()
 
     with ThreadPoolExecutor(max_workers=max(1, len(exports))) as pool:
         counts = list(pool.map(write_and_count, list(exports)))

@@ -168,7 +168,7 @@ def indicator_target_gap(ind: DataFrame) -> DataFrame:
     percent of the target (null for a zero or missing value).  Value and
     target come from the same winning row as in the current table.
     """
-    cur = current_values(ind, versions=False).where(F.col("targetmmr").isNotNull())
+    cur = current_values(ind, payload=("indicator", "targetmmr"), versions=False).where(F.col("targetmmr").isNotNull())
     gap = F.col("acceptedvalue") - F.col("targetmmr")
     return cur.select("id", "valuedate", "indicator", "acceptedvalue", "targetmmr",
                       gap.alias("gap"),

@@ -74,15 +74,17 @@ class Tables:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_value: str = "NA") -> DataFrame:
+             null_value: str = "NA", multi_line: bool = True) -> DataFrame:
     """Read a CSV extract with a header row.
 
     Empty cells and ``NA`` are missing.  Without a schema the types are
     inferred, which costs an extra pass; pass one for large inputs.  Quoted
     empty strings stay ``''`` in Spark, so text columns are blanked to null.
+    Quoted texts may hold line breaks; that keeps Spark from splitting a file,
+    so turn ``multi_line`` off for large files known to have none.
     """
     reader = spark.read.option("header", True).option("nullValue", null_value) \
-        .option("escape", '"').option("mode", "PERMISSIVE")
+        .option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

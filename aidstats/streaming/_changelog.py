@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
@@ -37,6 +38,17 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams of a load finish; when one fails, stop the others and raise."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
 def batch_writer(changes_dir: str):
     """``foreachBatch`` function that writes a micro-batch to its own changelog folder.
 
@@ -53,9 +65,14 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows below ``path``; none if it doesn't exist yet in a table folder that does."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Raises in turn if the table folder itself is missing, as after a mistyped path.
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(os.path.dirname(path))
         return spark.createDataFrame([], schema)
 
 
@@ -98,15 +115,17 @@ def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
             schema: T.StructType) -> int | None:
-    """Write the newest row per key over all batches so far as a snapshot.
+    """Write the newest row per key over all finished batches as a snapshot.
 
-    Returns the last batch the snapshot covers (None when nothing has been
-    loaded).  Batches a running stream adds meanwhile stay for the next
+    Batches run in order, so all but the newest are finished; that one may
+    still be being written and is left to the next compaction.  Returns the
+    last batch the snapshot covers (None when there is none).  Batches a running stream adds meanwhile stay for the next
     read or compaction.  Running it again with no new batch leaves the
     newest snapshot as it is.
     """
     changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
     upto = changes.agg(F.max("batch_id")).first()[0]
+    upto = changes.where(F.col("batch_id") < F.lit(upto)).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     snapshot = _latest_snapshot(spark, table_dir, schema)

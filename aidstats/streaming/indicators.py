@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from aidstats.plans.indicators import PAYLOAD, with_month
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import TABLE_SCHEMAS, table_path
-from aidstats.streaming._changelog import CHANGES, batch_writer, compact, newest_rows, stream_path
+from aidstats.streaming._changelog import CHANGES, await_all, batch_writer, compact, newest_rows, stream_path
 
 KEYS = ("id", "valuedate", "retrieved_at")
 COLUMNS = ("id", "valuedate", "agency", "indicator", "description", "acceptedvalue",
@@ -116,9 +116,8 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 def run_indicator_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Process everything available in ``source`` and wait until both streams finish."""
-    for q in start_indicator_upsert(spark, source, table_dir, checkpoint_dir,
-                                    max_files_per_trigger, available_now=True):
-        q.awaitTermination()
+    await_all(start_indicator_upsert(spark, source, table_dir, checkpoint_dir,
+                                    max_files_per_trigger, available_now=True))
 
 
 def indicator_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

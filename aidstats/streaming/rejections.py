@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from aidstats.plans.rejections import PARSED_COLUMNS, PROGRAMME, RAW_COLUMNS, _typed
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import TABLE_SCHEMAS, table_path
-from aidstats.streaming._changelog import CHANGES, batch_writer, compact, newest_rows, stream_path
+from aidstats.streaming._changelog import CHANGES, await_all, batch_writer, compact, newest_rows, stream_path
 
 KEYS = ("center", PROGRAMME, "quarter_start_date", "code")
 TABLE_SCHEMA = T.StructType([
@@ -78,9 +78,8 @@ def compact_typed_table(spark: SparkSession, table_dir: str) -> int | None:
 def run_rejection_load(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Process everything available in ``source`` and wait until both streams finish."""
-    for q in start_rejection_load(spark, source, table_dir, checkpoint_dir,
-                                  max_files_per_trigger, available_now=True):
-        q.awaitTermination()
+    await_all(start_rejection_load(spark, source, table_dir, checkpoint_dir,
+                                  max_files_per_trigger, available_now=True))
 
 
 def rejection_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

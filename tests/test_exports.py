@@ -67,3 +67,10 @@ def test_table_jobs_write_table_and_quarantine(spark, data_root, scratch):
         assert table.count() == plan.count() and not table.exceptAll(plan).count()
         kept = spark.read.parquet(os.path.join(out, "quarantine"))
         assert kept.count() == quarantine.count() and not kept.exceptAll(quarantine.select(*kept.columns)).count()
+
+
+def test_csv_keeps_blanks_and_line_breaks(spark, scratch):
+    rows = spark.createDataFrame([("name ", "first\nsecond"), (" x", 'a "quoted" text')], "a string, b string")
+    path = os.path.join(scratch, "texts")
+    write_csv_export(rows, path)
+    assert sorted(scan_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,8 +104,8 @@ def test_compaction_between_loads_keeps_the_tables(spark, small_dir, scratch):
 def test_snapshot_covers_its_batches(spark, small_dir, scratch):
     report = read_table(spark, small_dir, "rejection_report")
     source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "checkpoint"))
-    write_parts(report, source, 0, 1)
-    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt)
+    write_parts(report, source, 0, 2)
+    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt, max_files_per_trigger=1)
     upto = SR.compact_typed_table(spark, table)
     before = SR.read_typed_table(spark, table)
     # A folder for an already covered batch (made up for the test) is not read
@@ -111,3 +114,23 @@ def test_snapshot_covers_its_batches(spark, small_dir, scratch):
     stray = before.limit(5).withColumn("quarter_end_date", F.to_date(F.lit("2999-12-31")))
     stray.write.mode("append").parquet(os.path.join(table, "changes", f"batch_id={upto}"))
     assert SR.read_typed_table(spark, table).where("year(quarter_end_date) = 2999").count() == 0
+
+
+def test_compaction_leaves_out_a_batch_that_is_still_written(spark, small_dir, scratch):
+    report = read_table(spark, small_dir, "rejection_report")
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "checkpoint"))
+    write_parts(report, source, 0, 2)
+    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt, max_files_per_trigger=1)
+    # A newest batch of which only a part is in place yet, made up for the test.
+    late = SR.read_typed_table(spark, table).limit(40).withColumn("center", F.concat(F.lit("late "), F.monotonically_increasing_id()))
+    late = spark.createDataFrame(late.collect(), late.schema)
+    newest = os.path.join(table, "changes", "batch_id=2")
+    late.limit(10).write.parquet(newest)
+    SR.compact_typed_table(spark, table)
+    late.subtract(late.limit(10)).write.mode("append").parquet(newest)
+    assert SR.read_typed_table(spark, table).where("center like 'late %'").count() == 40
+
+
+def test_a_wrong_table_path_raises(spark, scratch):
+    with pytest.raises(AnalysisException):
+        SR.read_typed_table(spark, os.path.join(scratch, "missing"))
