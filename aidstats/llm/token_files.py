@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,19 +27,22 @@ from aidstats.llm._text import in_chunks, ragged, split_words, starts_of, sums
 LONGEST_CODE = 20
 CHECKPOINT = 256
 BLOCK_BYTES = 1 << 20
-#: Words whose ids a worker remembers, at most.
+#: Parts of words whose ids a worker remembers, at most.
 REMEMBERED = 300_000
-_PLAIN = re.compile("[!-~]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Text that is encoded at a time.
+CHUNK_BYTES = 4 << 20
+_PLAIN = "^[!-~]+$"
+_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+)"
 
 
 class WordEncoder:
-    """Ids of single words, each computed once.
+    """Ids of single words, put together from the ids of their parts.
 
     The tokenizer drops white space and never joins words, so a text's ids
     are those of its words.  Words of printable ASCII are cut as the
     tokenizer cuts them and their parts encoded by its model directly, which
-    saves normalising them.
+    saves normalising them.  Other words are one part, which the whole
+    tokenizer encodes.  Each part is encoded once as long as it is remembered.
     """
 
     def __init__(self, definition: str):
@@ -46,23 +50,33 @@ class WordEncoder:
         self.model = Tokenizer(self.full.model)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _remember(self, tokenizer: Tokenizer, parts: list[str]) -> None:
+        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.known.update((part, array("I", one.ids).tobytes()) for part, one in zip(parts, found))
 
-    def __call__(self, words: list[str]) -> list[bytes]:
+    def _ids(self, parts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        plain = [word for word in new if _PLAIN.fullmatch(word) and "<|" not in word]
-        cut = {word: _PARTS.findall(word.lower()) for word in plain}
-        parts = list({part for found in cut.values() for part in found})
-        ids = dict(zip(parts, self._encode(self.model, parts)))
-        for word, found in cut.items():
-            self.known[word] = b"".join([ids[part] for part in found])
-        other = [word for word in new if word not in cut]
-        for word, found in zip(other, self._encode(self.full, other)):
-            self.known[word] = found
-        return [self.known[word] for word in words]
+        new = [part for part in parts if part not in self.known]
+        plain = [bool(re.match(_PLAIN, part)) and "<|" not in part for part in new]
+        self._remember(self.model, [part for part, simple in zip(new, plain) if simple])
+        self._remember(self.full, [part for part, simple in zip(new, plain) if not simple])
+        return [self.known[part] for part in parts]
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all words in order."""
+        plain = pc.and_(pc.match_substring_regex(words, _PLAIN), pc.invert(pc.match_substring(words, "<|")))
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        mixed = pc.and_(plain, pc.match_substring_regex(words, "[^a-z]"))
+        cut = pc.replace_substring_regex(words.filter(mixed), _PARTS, r"\1 ")
+        lists = pc.split_pattern(pc.replace_with_mask(words, mixed, cut), " ")
+        parts = lists.flatten().dictionary_encode()
+        found = self._ids(parts.dictionary.to_pylist())
+        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        table = np.frombuffer(b"".join(found), np.uint32)
+        index = parts.indices.to_numpy()
+        counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        return sums(sizes[index], counts), table[ragged(starts_of(sizes)[index], sizes[index])]
 
 
 @lru_cache(maxsize=1)
@@ -75,10 +89,8 @@ def encode_texts(df: DataFrame, definition: str, end_id: int, key: str = "doc_id
     def transform(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, words = split_words(batch.column(text))
         coded = words.dictionary_encode()
-        known = _encoder(definition)(coded.dictionary.to_pylist())
-        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
-        table = np.frombuffer(b"".join(known), np.uint32)
-        index = coded.indices.to_numpy() if len(words) else np.zeros(0, np.int64)
+        sizes, table = _encoder(definition)(coded.dictionary)
+        index = coded.indices.to_numpy()
         ids = table[ragged(starts_of(sizes)[index], sizes[index])]
         ends = np.cumsum(sums(sizes[index], counts))
         ids = np.insert(ids, ends, end_id).astype("<u4")
@@ -86,7 +98,7 @@ def encode_texts(df: DataFrame, definition: str, end_id: int, key: str = "doc_id
         found = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.tobytes())])
         return pa.RecordBatch.from_arrays([batch.column(key), found], [key, "ids"])
 
-    return df.select(key, text).mapInArrow(in_chunks(transform, text), f"`{key}` {df.schema[key].dataType.simpleString()}, ids binary")
+    return df.select(key, text).mapInArrow(in_chunks(transform, text, CHUNK_BYTES), f"`{key}` {df.schema[key].dataType.simpleString()}, ids binary")
 
 
 def id_counts(encoded: DataFrame) -> np.ndarray:
@@ -94,8 +106,10 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            if len(batch):
+                column = batch.column("ids")
+                ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+                found = np.bincount(np.frombuffer(column.buffers()[2][int(ends[0]):int(ends[-1])], "<u4"))
                 total = np.pad(total, (0, max(0, len(found) - len(total))))
                 total[: len(found)] += found
         used = np.flatnonzero(total)
@@ -231,7 +245,8 @@ def read_token_files(blocks: DataFrame, codebook: Codebook, key: str = "doc_id")
                 first = one["before"].as_py() + one["start"].as_py()
                 yield pa.RecordBatch.from_arrays([one["keys"].values, pa.array(starts + first), found], [key, "start", "ids"])
 
-    return blocks.join(before, "part").mapInArrow(unpack, f"`{key}` {kind}, start long, ids binary")
+    # One row for each file that was written, so always small; otherwise the blocks would be shuffled for this join.
+    return blocks.join(F.broadcast(before), "part").mapInArrow(unpack, f"`{key}` {kind}, start long, ids binary")
 
 
 def checksums(decoded: DataFrame, key: str = "doc_id") -> DataFrame:
