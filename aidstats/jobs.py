@@ -87,6 +87,10 @@ def approval_rate_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.approval_rate_yoy(_rates(Tables(spark, data_dir)))
 
 
+def denial_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.denial_change_drivers(_rates(Tables(spark, data_dir)))
+
+
 def state_total_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.state_total_approval_rate(_rates(Tables(spark, data_dir)))
 
@@ -145,6 +149,10 @@ def indicator_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_revision_report(_ind(spark, data_dir))
 
 
+def indicator_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.indicator_value_history(_ind(spark, data_dir))
+
+
 def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_catalog(_ind(spark, data_dir))
 
@@ -384,6 +392,12 @@ def applications_vs_denials(spark: SparkSession, data_dir: str,
     return combined.applications_vs_denials(_ind(spark, data_dir), _parsed(spark, data_dir), app_id)
 
 
+def approval_rate_comparison(spark: SparkSession, data_dir: str, rate_id: int = indicators.ACCEPTANCE_RATE_ID,
+                             district: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return combined.approval_rate_comparison(_rates(t), t.indicator_values, rate_id, district)
+
+
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five published exports and return one row per export with its row count.
 

@@ -27,6 +27,7 @@ from aidstats.operators.series import (
     impute_neighbours,
     period_changes,
     running_total,
+    series_window,
 )
 from aidstats.sources.tables import scan_filtered, scan_limited
 
@@ -133,6 +134,21 @@ def indicator_revision_report(ind: DataFrame) -> DataFrame:
                       "last_retrieved", "first_value", "current_value", days.alias("days_late"))
 
 
+def indicator_value_history(ind: DataFrame) -> DataFrame:
+    """Every published version of each id-month with the time from and to which it was current.
+
+    The rows with ``valid_from <= t`` whose ``valid_to`` is later than ``t`` or
+    null are the figures known at time ``t``.  A version that repeats the
+    earlier value keeps its own row.
+    """
+    versions = _per_publication(with_month(ind).where(F.col("_month").isNotNull()))
+    w = series_window(["id", "_month"], "retrieved_at")
+    return versions.select(
+        "id", F.col("_month").alias("valuedate"), F.row_number().over(w).alias("version"),
+        F.col("_v").alias("acceptedvalue"), (F.col("_v") - F.lag("_v").over(w)).alias("change"),
+        F.col("retrieved_at").alias("valid_from"), F.lead("retrieved_at").over(w).alias("valid_to"))
+
+
 def indicator_catalog(ind: DataFrame) -> DataFrame:
     """One row per indicator: agency, trimmed name, unit, description and months covered.
 
@@ -226,14 +242,18 @@ def applications_monthly(ind: DataFrame, ids: Iterable[int] = (APPLICATIONS_ID,)
 
 def acceptance_rate_monthly(ind: DataFrame, ids: Iterable[int] = (ACCEPTANCE_RATE_ID,),
                             repair_dates: Iterable[str | dt.date] = ACCEPTANCE_REPAIR_DATES,
-                            since: str | dt.date = EXPORT_FROM) -> DataFrame:
-    """Current values in percent, known bad months replaced by the mean of their neighbours."""
+                            since: str | dt.date | None = EXPORT_FROM) -> DataFrame:
+    """Current values in percent, known bad months replaced by the mean of their neighbours.
+
+    Without ``since`` the whole history is returned.
+    """
     dates = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in repair_dates]
     cur = _scaled_current(ind, ids, None)
     cur = cur.withColumn("acceptedvalue",
                          impute_neighbours("acceptedvalue", ["id"], "valuedate", dates))
-    return (cur.where(F.col("valuedate") >= date_literal(since))
-            .select("indicator", "id", "valuedate", "acceptedvalue"))
+    if since is not None:
+        cur = cur.where(F.col("valuedate") >= date_literal(since))
+    return cur.select("indicator", "id", "valuedate", "acceptedvalue")
 
 
 def _plain_current(ind: DataFrame) -> DataFrame:

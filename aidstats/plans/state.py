@@ -92,6 +92,28 @@ def approval_rate_yoy(rates: DataFrame) -> DataFrame:
                         (F.col("approval_rate") - prior).alias("change"))
 
 
+def denial_change_drivers(rates: DataFrame) -> DataFrame:
+    """Each district's yearly change in denials, split into its two causes.
+
+    ``volume_effect`` comes from more or fewer applications processed and
+    ``rate_effect`` from a higher or lower share denied; they add up to the
+    change.  Only months that the district has in both years are compared,
+    matched by a range window over the years of one district and month.
+    """
+    rows = rates.where(F.col("total_openings").isNotNull() & F.col("total_denials").isNotNull())
+    year_back = Window.partitionBy("district", "month").orderBy("year").rangeBetween(-1, -1)
+    rows = rows.withColumns({"_denials": F.first("total_denials").over(year_back),
+                             "_processed": F.first("total_processed").over(year_back)})
+    sums = (rows.where(F.col("_denials").isNotNull())
+            .groupBy("district", "year")
+            .agg(F.count(F.lit(1)).alias("months"),
+                 F.sum("_denials").alias("denials_before"), F.sum("total_denials").alias("denials"),
+                 F.sum("_processed").alias("processed_before"), F.sum("total_processed").alias("processed")))
+    rate, before = ratio("denials", "processed"), ratio("denials_before", "processed_before")
+    more, both = F.col("processed") - F.col("processed_before"), F.col("processed") + F.col("processed_before")
+    return sums.withColumns({"volume_effect": more * (rate + before) / 2, "rate_effect": (rate - before) * both / 2})
+
+
 def outcome_mix(rates: DataFrame) -> DataFrame:
     """Openings and denials of each district-month in long form, with shares of the month."""
     processed = F.col("total_openings") + F.col("total_denials")

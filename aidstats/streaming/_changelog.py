@@ -3,20 +3,21 @@
 A maintained table lives in one folder:
 
 * ``changes/batch_id=N/`` - the rows micro-batch ``N`` changed;
-* ``snapshots/upto=N/``   - the newest row per key over batches up to ``N``,
-  written by :func:`compact`.
-
-Reading takes the newest snapshot and only the batches after it, so a
-long-running load does not fold its whole history on every read.  Older
-batches and snapshots stay where they are; a failed snapshot write leaves
-no data files (the output committer publishes them only on success), so
-readers then fall back to the snapshot before it.
+* ``snapshots/upto=N/``   - one row per key over batches up to ``N``,
+  written by :func:`compact`;
+* ``finished/``           - the numbers of the snapshots that are complete.
+
+Reading takes the newest finished snapshot and only the batches after it, so
+a long-running load does not fold its whole history on every read.  Older
+batches and snapshots stay where they are.  A snapshot is entered as finished
+only after its last file is in place, so one that is still being written, or
+whose writing failed, is never read.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
+FINISHED = "finished"
 
 
 def stream_path(path: str) -> str:
@@ -49,14 +51,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
                 query.stop()
 
 
-def batch_writer(changes_dir: str):
-    """``foreachBatch`` function that writes a micro-batch to its own changelog folder.
+def batch_writer(changes_dir: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """``foreachBatch`` function that writes a reduced micro-batch to its own changelog folder.
 
     A batch that runs again after a failure gets the same ``batch_id`` and
     the same rows, and replaces its folder, so the changelog stays exact.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
+        reduce(batch).write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
     return write
 
 
@@ -78,50 +80,51 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def _latest_snapshot(spark: SparkSession, table_dir: str,
                      schema: T.StructType) -> tuple[DataFrame | None, int | None]:
-    snaps = _read_or_empty(spark, os.path.join(table_dir, SNAPSHOTS),
-                           T.StructType([*_with_batch(schema).fields,
-                                         T.StructField("upto", T.LongType())]))
-    upto = snaps.agg(F.max("upto")).first()[0]
+    finished = _read_or_empty(spark, os.path.join(table_dir, FINISHED),
+                              T.StructType([T.StructField("upto", T.LongType())]))
+    upto = finished.agg(F.max("upto")).first()[0]
     if upto is None:
         return None, None
-    return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+    path = os.path.join(table_dir, SNAPSHOTS, f"upto={upto}")
+    return spark.read.schema(_with_batch(schema)).parquet(path), int(upto)
 
 
-def _fold_newest(changes: DataFrame, snapshot: tuple[DataFrame | None, int | None],
-                 keys: Sequence[str], schema: T.StructType, upto: int | None) -> DataFrame:
+def _fold(changes: DataFrame, snapshot: tuple[DataFrame | None, int | None],
+          keys: Sequence[str], schema: T.StructType, upto: int | None, greatest: bool) -> DataFrame:
     snap, snap_upto = snapshot
     if snap is not None:
         changes = snap.unionByName(changes.where(F.col("batch_id") > F.lit(snap_upto)))
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(upto))
     values = [c for c in schema.names if c not in keys]
-    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values]))
-    return (changes.groupBy(*keys).agg(newest.alias("_n"))
+    order = [*values, "batch_id"] if greatest else ["batch_id", *values]
+    return (changes.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_n"))
             .select(*keys, F.col("_n.batch_id").alias("batch_id"),
                     *[F.col(f"_n.{c}").alias(c) for c in values]))
 
 
 def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                schema: T.StructType, upto: int | None = None) -> DataFrame:
+                schema: T.StructType, upto: int | None = None, greatest: bool = False) -> DataFrame:
     """Newest row per key (greatest ``batch_id``, then greatest row), with its ``batch_id``.
 
-    Reads the newest snapshot and the changelog batches after it (the
+    With ``greatest`` the greatest row over all batches is taken instead, for
+    tables whose result must not depend on the order of arrival.  Reads the newest snapshot and the changelog batches after it (the
     ``batch_id`` filter prunes whole batch folders); ``upto`` leaves out
     batches after it.
     """
     changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
-    return _fold_newest(changes, _latest_snapshot(spark, table_dir, schema), keys, schema, upto)
+    return _fold(changes, _latest_snapshot(spark, table_dir, schema), keys, schema, upto, greatest)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
-            schema: T.StructType) -> int | None:
-    """Write the newest row per key over all finished batches as a snapshot.
+            schema: T.StructType, greatest: bool = False) -> int | None:
+    """Write one row per key over all finished batches as a snapshot, chosen as in :func:`newest_rows`.
 
     Batches run in order, so all but the newest are finished; that one may
     still be being written and is left to the next compaction.  Returns the
-    last batch the snapshot covers (None when there is none).  Batches a running stream adds meanwhile stay for the next
-    read or compaction.  Running it again with no new batch leaves the
-    newest snapshot as it is.
+    last batch the snapshot covers (None when there is none).  Batches a
+    running stream adds meanwhile stay for the next read or compaction.
+    Running it again with no new batch leaves the newest snapshot as it is.
     """
     changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
     upto = changes.agg(F.max("batch_id")).first()[0]
@@ -131,6 +134,8 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
     snapshot = _latest_snapshot(spark, table_dir, schema)
     if snapshot[1] == int(upto):
         return int(upto)
-    rows = _fold_newest(changes, snapshot, keys, schema, int(upto))
+    rows = _fold(changes, snapshot, keys, schema, int(upto), greatest)
     rows.write.mode("overwrite").parquet(os.path.join(table_dir, SNAPSHOTS, f"upto={int(upto)}"))
+    entry = spark.range(1).select(F.lit(int(upto)).cast("long").alias("upto")).coalesce(1)
+    entry.write.mode("append").parquet(os.path.join(table_dir, FINISHED))
     return int(upto)

@@ -2,22 +2,18 @@
 
 The merge rule is the batch one (:func:`aidstats.plans.indicators.current_values`):
 per id and month the row published last wins, and ``versions`` counts the
-distinct publication times.  Here it is a streaming aggregate keyed by id,
-month and publication time whose state (the greatest row published at that
-time) lives in the checkpoint's state store, so a copy seen twice is kept
-once and a key's state stays one row however often its month is restated.
-Each micro-batch emits only the publications it changed (update mode) to a
-changelog.  Reading the table folds the changelog per id-month: the row of
-the latest publication wins (a late revision replaces the stored row, an
-older row never does) and ``versions`` counts the publications.
-:func:`compact_current_table` snapshots the changelog so reads start from
-the snapshot and fold only the batches after it.
+distinct publication times.  The stream itself keeps no state.  Each
+micro-batch is reduced to the greatest row per id, month and publication
+time and appended to a changelog.  Reading the table first takes the greatest
+row of every publication over all batches, so a copy that arrives again
+counts once, and then folds per id-month: the row of the latest publication
+wins (a late revision replaces the stored row, an older row never does) and
+``versions`` counts the publications.  :func:`compact_current_table`
+snapshots the changelog so reads start from the snapshot and fold only the
+batches after it.
 
 Rows whose month cannot be read go to a quarantine folder through a
-second, stateless stream with Spark's exactly-once file sink.
-
-For large feeds, configure the RocksDB state store provider on the session
-before the first start so state is kept off the JVM heap.
+second stream with Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -45,9 +41,9 @@ CHANGE_SCHEMA = T.StructType([
 _CHANGE_VALUES = ("acceptedvalue", "raw_valuedate", *PAYLOAD)
 
 
-def _publications(stream: DataFrame) -> DataFrame:
+def _publications(feed: DataFrame) -> DataFrame:
     """Greatest row per id, month and publication time (the batch merge's order)."""
-    rows = with_month(stream).where(F.col("_month").isNotNull())
+    rows = with_month(feed).where(F.col("_month").isNotNull())
     pick = F.struct(F.col("acceptedvalue"), F.col("valuedate").alias("raw_valuedate"),
                     *[F.col(c) for c in PAYLOAD])
     return (rows.groupBy("id", F.col("_month").alias("valuedate"), "retrieved_at")
@@ -57,11 +53,7 @@ def _publications(stream: DataFrame) -> DataFrame:
 
 
 def _fold(publications: DataFrame) -> DataFrame:
-    """Current row and publication count per id-month from one row per publication.
-
-    A publication emitted again in a later batch only ever grows, so its
-    newest emitted row (what :func:`newest_rows` keeps) is its greatest.
-    """
+    """Current row and publication count per id-month from one row per publication."""
     pick = F.struct(F.col("retrieved_at"), *[F.col(c) for c in _CHANGE_VALUES])
     merged = (publications.groupBy("id", "valuedate")
               .agg(F.max(pick).alias("_w"), F.count(F.lit(1)).alias("versions")))
@@ -87,9 +79,9 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
-    merge = trig(_publications(feed).writeStream.outputMode("update")
+    merge = trig(feed.writeStream
                  .option("checkpointLocation", os.path.join(checkpoint_dir, "merge"))
-                 .foreachBatch(batch_writer(os.path.join(table_dir, CHANGES)))).start()
+                 .foreachBatch(batch_writer(os.path.join(table_dir, CHANGES), _publications))).start()
     quarantine = trig(with_month(feed).where(F.col("_month").isNull()).drop("_month")
                       .writeStream.format("parquet").outputMode("append")
                       .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
@@ -98,13 +90,13 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The maintained current table: newest emitted row per id and month."""
-    return _fold(newest_rows(spark, table_dir, KEYS, CHANGE_SCHEMA))
+    """The maintained current table: one row per id and month."""
+    return _fold(newest_rows(spark, table_dir, KEYS, CHANGE_SCHEMA, greatest=True))
 
 
 def compact_current_table(spark: SparkSession, table_dir: str) -> int | None:
     """Snapshot the publication changelog so later reads skip the batches it covers."""
-    return compact(spark, table_dir, KEYS, CHANGE_SCHEMA)
+    return compact(spark, table_dir, KEYS, CHANGE_SCHEMA, greatest=True)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Incremental loads: any batch split and order, re-sent rows, and a stop and restart in between."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
-
-import pytest
 from pyspark.sql import functions as F
 
 from aidstats.plans import indicators, rejections
@@ -15,10 +14,10 @@ from aidstats.streaming import rejections as SR
 
 
 def write_parts(df, folder, start, parts):
-    """Split ``df`` into ``parts`` files of random order, numbered from ``start``."""
-    shuffled = df.withColumn("_r", F.rand(seed=start)).orderBy("_r").drop("_r")
-    pieces = shuffled.randomSplit([1.0] * parts, seed=start + 1)
-    for i, piece in enumerate(pieces):
+    """Split ``df`` into ``parts`` files of mixed order, numbered from ``start``; each row is in exactly one."""
+    mixed = df.withColumn("_r", F.xxhash64(F.lit(start), F.monotonically_increasing_id()))
+    for i in range(parts):
+        piece = mixed.where(F.pmod("_r", F.lit(parts)) == i).orderBy("_r").drop("_r")
         piece.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part-{start + i:03d}"))
 
 
@@ -62,16 +61,45 @@ def test_rejection_load_matches_batch_across_restart(spark, small_dir, scratch):
     assert same_rows(SR.read_typed_table(spark, table), rejections.rejection_report_parse(report))
 
 
-def test_replayed_batch_leaves_table_unchanged(spark, small_dir, scratch):
+def without_last_commit(checkpoint, copy):
+    """Copy a checkpoint as it was before its streams noted their last batch as done."""
+    def last_commit(folder, names):
+        done = [int(n) for n in names if n.isdigit()]
+        return {str(max(done)), f".{max(done)}.crc"} if os.path.basename(folder) == "commits" else set()
+    return shutil.copytree(checkpoint, copy, ignore=last_commit)
+
+
+@pytest.mark.parametrize("name, load, read, whole", [
+    ("rejection_report", SR.run_rejection_load, SR.read_typed_table, rejections.rejection_report_parse),
+    ("indicator_values", SI.run_indicator_upsert, SI.read_current_table, indicators.indicator_current_values)])
+def test_replayed_batch_leaves_table_unchanged(spark, small_dir, scratch, name, load, read, whole):
+    rows = read_table(spark, small_dir, name)
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "checkpoint"))
+    write_parts(rows, source, 0, 2)
+    load(spark, os.path.join(source, "*"), table, ckpt, max_files_per_trigger=1)
+    changes = os.path.join(table, "changes", "batch_id=1")
+    before = set(os.listdir(changes))
+    load(spark, os.path.join(source, "*"), table, without_last_commit(ckpt, ckpt + "-earlier"), max_files_per_trigger=1)
+    assert not before & {f for f in os.listdir(changes) if f.startswith("part-")}, "the last batch did not run again"
+    assert same_rows(read(spark, table), whole(rows))
+
+
+def test_indicator_upsert_keeps_no_streaming_state(spark, small_dir, scratch):
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "checkpoint"))
+    write_parts(read_table(spark, small_dir, "indicator_values").limit(100), source, 0, 1)
+    SI.run_indicator_upsert(spark, os.path.join(source, "*"), table, ckpt)
+    assert "commits" in os.listdir(os.path.join(ckpt, "merge")) and "state" not in os.listdir(os.path.join(ckpt, "merge"))
+
+
+def test_unfinished_snapshot_is_not_read(spark, small_dir, scratch):
     report = read_table(spark, small_dir, "rejection_report")
     source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "checkpoint"))
     write_parts(report, source, 0, 2)
-    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt)
-    before = SR.read_typed_table(spark, table)
-    before_rows = before.count()
-    # Nothing new: a rerun from the checkpoint reads no rows and adds no batch.
-    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt)
-    assert SR.read_typed_table(spark, table).count() == before_rows
+    SR.run_rejection_load(spark, os.path.join(source, "*"), table, ckpt, max_files_per_trigger=1)
+    # The first file of a snapshot whose writing goes on, made up for the test.
+    part = spark.read.parquet(os.path.join(table, "changes", "batch_id=0")).limit(3).withColumn("batch_id", F.lit(0).cast("long"))
+    part.write.parquet(os.path.join(table, "snapshots", "upto=0"))
+    assert same_rows(SR.read_typed_table(spark, table), rejections.rejection_report_parse(report))
 
 
 def test_compaction_between_loads_keeps_the_tables(spark, small_dir, scratch):
