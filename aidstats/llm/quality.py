@@ -102,16 +102,19 @@ def co_train(df: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int
     """Fit both views; returns them and the log odds of a good document.
 
     ``labels`` has (key, good).  About ``sample`` labelled and as many
-    unlabelled documents are chosen by a hash of the key; the driver gets
-    their features.  Without labels every document scores one half.
+    unlabelled keys are chosen by their hash, with one document each; the
+    driver gets their features.  Without labels every document scores one half.
     """
     def share(n: int):
         return F.pmod(F.xxhash64(F.lit("quality"), key), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample / max(n, 1)))
 
-    total, known = df.count(), labels.count()
     labels = labels.where("good is not null").groupBy(key).agg(F.min("good").alias("good"))
-    joined = df.select(key, "text", "source", "lang").join(labels.withColumn("labelled", F.lit(True)), key, "left")
-    chosen = joined.where(F.when(F.col("labelled"), share(known)).otherwise(share(total - known)))
+    keys = df.select(key).distinct().join(labels, key, "left")
+    total, known = keys.agg(F.count("*"), F.count("good")).first()
+    picked = keys.where(F.when(F.col("good").isNotNull(), share(known)).otherwise(share(total - known)))
+    # The sample bounds the keys, so they go to the texts and no text is shuffled but those chosen.
+    chosen = df.select(key, "text", "source", "lang").join(F.broadcast(picked), key).groupBy(key).agg(
+        F.min(F.struct("text", "source", "lang", "good")).alias("row")).select("row.*")
 
     def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
         arrays = []
