@@ -9,7 +9,6 @@ itself, from any of its checkpoints, which keep the bit offset of every
 
 from __future__ import annotations
 
-import re
 from array import array
 from functools import lru_cache
 
@@ -31,10 +30,14 @@ BLOCK_BYTES = 1 << 20
 REMEMBERED = 300_000
 #: Text that is encoded at a time.
 CHUNK_BYTES = 4 << 20
-_PLAIN = "^[!-~]+$"
 _PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+)"
 
 
+def _is_plain(words: pa.Array) -> pa.Array:
+    """Whether words are of printable ASCII and hold no special token."""
+    return pc.and_(pc.match_substring_regex(words, "^[!-~]+$"), pc.invert(pc.match_substring(words, "<|")))
+
+
 class WordEncoder:
     """Ids of single words, put together from the ids of their parts.
 
@@ -48,35 +51,45 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
         self.model = Tokenizer(self.full.model)
-        self.known: dict[str, bytes] = {}
-
-    def _remember(self, tokenizer: Tokenizer, parts: list[str]) -> None:
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.known.update((part, array("I", one.ids).tobytes()) for part, one in zip(parts, found))
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
+        self._forget()
+
+    def _forget(self) -> None:
+        # The ids of a known part lie between two neighbouring ends.
+        self.known = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _remember(self, tokenizer: Tokenizer, parts: pa.Array) -> None:
+        ids, ends = array("I"), array("q")
+        for one in tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False):
+            ids.extend(one.ids)
+            ends.append(len(ids))
+        self.known = pa.concat_arrays([self.known, parts])
+        self.ends = np.concatenate((self.ends, np.array(ends, np.int64) + len(self.ids)))
+        self.ids = np.concatenate((self.ids, np.array(ids, np.uint32)))
+
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Where the parts, all different, stand among the known ones; new ones are encoded first."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [part for part in parts if part not in self.known]
-        plain = [bool(re.match(_PLAIN, part)) and "<|" not in part for part in new]
-        self._remember(self.model, [part for part, simple in zip(new, plain) if simple])
-        self._remember(self.full, [part for part, simple in zip(new, plain) if not simple])
-        return [self.known[part] for part in parts]
+            self._forget()
+        new = parts.filter(pc.invert(pc.is_in(parts, self.known)))
+        if len(new):
+            simple = _is_plain(new)
+            self._remember(self.model, new.filter(simple))
+            self._remember(self.full, new.filter(pc.invert(simple)))
+        return pc.index_in(parts, self.known).to_numpy()
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each word has, and the ids of all words in order."""
-        plain = pc.and_(pc.match_substring_regex(words, _PLAIN), pc.invert(pc.match_substring(words, "<|")))
+        plain = _is_plain(words)
         words = pc.if_else(plain, pc.ascii_lower(words), words)
         mixed = pc.and_(plain, pc.match_substring_regex(words, "[^a-z]"))
         cut = pc.replace_substring_regex(words.filter(mixed), _PARTS, r"\1 ")
         lists = pc.split_pattern(pc.replace_with_mask(words, mixed, cut), " ")
         parts = lists.flatten().dictionary_encode()
-        found = self._ids(parts.dictionary.to_pylist())
-        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
-        table = np.frombuffer(b"".join(found), np.uint32)
-        index = parts.indices.to_numpy()
+        index = self._places(parts.dictionary)[parts.indices.to_numpy()]
+        starts, sizes = self.ends[index], np.diff(self.ends)[index]
         counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        return sums(sizes[index], counts), table[ragged(starts_of(sizes)[index], sizes[index])]
+        return sums(sizes, counts), self.ids[ragged(starts, sizes)]
 
 
 @lru_cache(maxsize=1)
@@ -101,15 +114,19 @@ def encode_texts(df: DataFrame, definition: str, end_id: int, key: str = "doc_id
     return df.select(key, text).mapInArrow(in_chunks(transform, text, CHUNK_BYTES), f"`{key}` {df.schema[key].dataType.simpleString()}, ids binary")
 
 
+def _numbers_in(column: pa.BinaryArray) -> np.ndarray:
+    """The ids of all documents of a column, one after another."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2][int(ends[0]):int(ends[-1])], "<u4")
+
+
 def id_counts(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs in all documents; the driver gets one row for each id."""
     def count(batches):
         total = np.zeros(1, np.int64)
         for batch in batches:
             if len(batch):
-                column = batch.column("ids")
-                ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-                found = np.bincount(np.frombuffer(column.buffers()[2][int(ends[0]):int(ends[-1])], "<u4"))
+                found = np.bincount(_numbers_in(batch.column("ids")))
                 total = np.pad(total, (0, max(0, len(found) - len(total))))
                 total[: len(found)] += found
         used = np.flatnonzero(total)
@@ -158,16 +175,25 @@ class Codebook:
         self.symbols = np.zeros(1 << self.width, np.uint32)
         self.symbols[: int(spans.sum())] = np.repeat(order, spans)
 
-    def pack(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The codes of the ids, and the bit offset of every 256th."""
+    def pack(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
+        """The codes of many documents, each from a new byte on.
+
+        Returns how many bytes each document has, the bytes of all, and the
+        bit offsets within its document of every 256th id.
+        """
         lengths = self.lengths[ids]
-        at = starts_of(lengths)
-        bits = int(lengths.sum())
+        bits = sums(lengths, counts)
+        sizes = -(-bits // 8)
+        origins = starts_of(sizes) * 8
+        at = starts_of(lengths) + np.repeat(origins - starts_of(bits), counts)
         # A code lies in at most two neighbouring 32-bit words, whose parts don't overlap and can be added.
         placed = self.codes[ids] << (64 - (at & 31) - lengths).astype(np.uint64)
-        size = bits // 32 + 2
-        words = np.bincount(at >> 5, placed >> np.uint64(32), size) + np.bincount((at >> 5) + 1, placed & np.uint64(0xFFFFFFFF), size)
-        return words.astype(">u4").tobytes()[: -(-bits // 8)], at[::CHECKPOINT]
+        total = int(sizes.sum())
+        room = total // 4 + 2
+        words = np.bincount(at >> 5, placed >> np.uint64(32), room) + np.bincount((at >> 5) + 1, placed & np.uint64(0xFFFFFFFF), room)
+        stretches = -(-counts // CHECKPOINT)
+        marked = ragged(np.zeros(len(counts), np.int64), stretches) * CHECKPOINT + np.repeat(starts_of(counts), stretches)
+        return sizes, words.astype(">u4").tobytes()[:total], at[marked] - np.repeat(origins, stretches)
 
     def unpack(self, data: bytes, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids of many stretches at once, from their bit offsets and numbers of ids."""
@@ -190,12 +216,14 @@ def write_token_files(encoded: DataFrame, codebook: Codebook, path: str, key: st
     """Write the ids of all documents as blocks, in ascending order of the key."""
     kind = encoded.schema[key].dataType.simpleString()
 
-    def pack(batches):
-        for batch in batches:
-            found = [codebook.pack(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch.column("ids")]
-            counts = pa.array([len(ids.as_buffer()) // 4 for ids in batch.column("ids")], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(key), counts, pa.array([data for data, _ in found], pa.binary()),
-                                              pa.array([marks for _, marks in found], pa.list_(pa.int64()))], [key, "n", "data", "marks"])
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column = batch.column("ids")
+        counts = pc.binary_length(column).to_numpy().astype(np.int64) // 4
+        sizes, data, marks = codebook.pack(_numbers_in(column), counts)
+        ends, stretches = (np.concatenate(([0], np.cumsum(n))).astype(np.int32) for n in (sizes, -(-counts // CHECKPOINT)))
+        return pa.RecordBatch.from_arrays([
+            batch.column(key), pa.array(counts), pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data)]),
+            pa.ListArray.from_arrays(stretches, pa.array(marks, pa.int64()))], [key, "n", "data", "marks"])
 
     def block(part: int, start: int, rows: list[tuple]) -> pa.RecordBatch:
         names, counts, data, marks = zip(*rows)
@@ -215,7 +243,7 @@ def write_token_files(encoded: DataFrame, codebook: Codebook, path: str, key: st
         if rows:
             yield block(part, start, rows)
 
-    packed = encoded.mapInArrow(pack, f"`{key}` {kind}, n long, data binary, marks array<long>")
+    packed = encoded.mapInArrow(in_chunks(pack, "ids", CHUNK_BYTES), f"`{key}` {kind}, n long, data binary, marks array<long>")
     arrow_key = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
     schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("keys", pa.list_(arrow_key)), ("counts", pa.list_(pa.int64())),
                         ("marks", pa.list_(pa.int64())), ("data", pa.binary())])
