@@ -20,9 +20,16 @@ from aidstats.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and texts without letters."""
+    """Drop documents in no recognisable language: null texts and texts without letters.
+
+    The languages are learned from the labelled documents.  If none could be
+    learned, as when no document has a label, the same documents are dropped.
+    """
     model = read_model(piece_model())
-    found = add_language(docs, fit_languages(docs, model), model)
+    languages = fit_languages(docs, model)
+    if not languages[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = add_language(docs, languages, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aidstats.llm import fingerprints, language, licenses, mixing, outliers, personal_data, quality, segmentation, simhash, token_files
 from aidstats.llm._components import connected_components
 from aidstats.llm._pieces import read_model, vocabulary
@@ -104,6 +106,11 @@ def test_personal_data_agrees_across_a_document(spark, docs):
     assert all(not r.base for r in personal_data.find_personal_data(docs, potentials).collect())
 
 
+def test_corpus_without_language_labels_is_kept(spark, docs):
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
+
+
 def test_segmentations_decode_and_repeat(spark, docs, model):
     pieces = segmentation.encode(docs, model)
     assert dict(segmentation.decode(pieces, model).collect()) == dict(enumerate(TEXTS))
