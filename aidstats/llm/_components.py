@@ -16,6 +16,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows, stored with a unique number in ``_row``, as keys may be null or repeated."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), purpose)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the smallest node among its neighbours and itself.
 

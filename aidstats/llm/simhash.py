@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from aidstats.llm._components import stored, connected_components
+from aidstats.llm._components import connected_components, stored, with_row_key
 from aidstats.llm._text import in_chunks, split_words, starts_of
 
 SEED = 42
@@ -138,6 +138,13 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of one document, the one with the smallest key, of each group of near duplicates."""
-    kept = near_duplicate_groups(df, key, **options).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return df.join(kept, key, "left_semi")
+    """One row of each group of near duplicates: the one with the smallest key, null being the greatest.
+
+    Rows are told apart by a number of their own, so those without a key are
+    kept like any other, and of rows that repeat a key and a text one stays.
+    """
+    rows = with_row_key(df, "near-duplicates")
+    groups = near_duplicate_groups(rows, "_row", **options).select("_row", "component_id")
+    order = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "_row")
+    kept = groups.join(rows.select("_row", key), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*df.columns)

@@ -111,6 +111,16 @@ def test_corpus_without_language_labels_is_kept(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_rows_without_or_with_repeated_keys_stay_once(spark):
+    # Made-up texts that are no near duplicates, the last one three times.
+    texts = [" ".join(f"{a}{b}" for b in ("ka", "lo", "mi", "nu", "pe") for _ in range(2)) for a in ("b", "d", "f", "g")]
+    rows = [(None, texts[0], "en", "s"), (None, texts[1], "en", "s"), (1, texts[2], "en", "s"), *[(2, texts[3], "en", "s")] * 2, (None, texts[3], "en", "s")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(texts[0], None), (texts[1], None), (texts[2], 1), (texts[3], 2)])
+    mixed = [r.text for r in mixing.mix(kept).collect()]
+    assert set(mixed) == set(texts) and len(mixed) == 4
+
+
 def test_segmentations_decode_and_repeat(spark, docs, model):
     pieces = segmentation.encode(docs, model)
     assert dict(segmentation.decode(pieces, model).collect()) == dict(enumerate(TEXTS))
