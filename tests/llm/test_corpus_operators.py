@@ -106,6 +106,25 @@ def test_personal_data_agrees_across_a_document(spark, docs):
     assert all(not r.base for r in personal_data.find_personal_data(docs, potentials).collect())
 
 
+@pytest.mark.parametrize("text, phones", [
+    # Invented numbers.
+    ("call 555-010-0199", ["555-010-0199"]),
+    ("555-010-0199 555-010-0200", ["555-010-0199", "555-010-0200"]),
+    ("tel 01 23 45 67 89", ["01 23 45 67 89"]),
+    ("order 5550100199 of 2020-01-15, 1 000 000 000 in all, id=a5550100199", []),
+])
+def test_phone_numbers_by_shape_words_and_links(spark, docs, text, phones):
+    _, spans = personal_data.all_spans(text, personal_data.fit_potentials(docs))
+    assert [text[a:b] for a, b, k in spans if k == "phone"] == phones
+
+
+def test_card_behind_phone_number(docs):
+    # Invented numbers; the patterns take both for one that is too long.
+    text = "+1 (555) 010-0199 4111111111111111"
+    _, spans = personal_data.all_spans(text, personal_data.fit_potentials(docs))
+    assert [(text[a:b], k) for a, b, k in spans] == [("+1 (555) 010-0199", "phone"), ("4111111111111111", "card")]
+
+
 def test_corpus_without_language_labels_is_kept(spark, docs):
     kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
