@@ -109,6 +109,8 @@ def test_personal_data_agrees_across_a_document(spark, docs):
 @pytest.mark.parametrize("text, phones", [
     # Invented numbers.
     ("call 555-010-0199", ["555-010-0199"]),
+    ("+1 555 010 0199, later 5550100199", ["+1 555 010 0199", "5550100199"]),
+    ("+1-555-010-0199, later 5550100199", ["+1-555-010-0199", "5550100199"]),
     ("555-010-0199 555-010-0200", ["555-010-0199", "555-010-0200"]),
     ("tel 01 23 45 67 89", ["01 23 45 67 89"]),
     ("order 5550100199 of 2020-01-15, 1 000 000 000 in all, id=a5550100199", []),
