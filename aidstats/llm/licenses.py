@@ -20,7 +20,8 @@ from aidstats.llm._text import filled, in_chunks, split_words, starts_of
 
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Wording of the licences' notices, by label.
+_PHRASE_OF = {label: phrase for phrase, label in PHRASES.items()}
+#: Wording of the licences' notices, and of passages that their full texts have, by label.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
     ("mit", "released under the mit license"),
@@ -31,6 +32,14 @@ TEMPLATES = (
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of"),
+    ("gpl", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("mpl-2", "contributor means each individual or legal entity that creates contributes to the creation of or owns covered software"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("cc0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s copyright and related rights"),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or distribute this software"),
 )
 #: Shortest run of words that counts, most words skipped between two runs, and the share of a template to cover.
 SHORTEST, GAP, COVERED = 3, 8, 0.7
@@ -114,26 +123,35 @@ def _templates() -> tuple[pa.Array, SuffixAutomaton, np.ndarray, list[list[int]]
     return pa.array(words), SuffixAutomaton(coded), pairs, [[number[w] for w in phrase.split()] for phrase in PHRASES]
 
 
-def covered_spans(symbols: list[int]) -> list[tuple[int, float]]:
-    """(template, share covered) for each chain of matching runs in a stretch of words."""
+def covered_spans(symbols: list[int]) -> list[tuple[int, float, int, int]]:
+    """(template, share covered, first word, last word) for each chain of matching runs in a stretch of words.
+
+    Of chains that overlap, the one that covers most of the template is given.
+    """
     _, automaton, _, _ = _templates()
-    chains: dict[int, list[tuple[int, int, int]]] = {}
-    found: dict[int, float] = {}
+    chains: dict[int, list[tuple[int, int, int, int]]] = {}
+    found: dict[int, list[tuple[float, int, int]]] = {}
     for end, length, state in automaton.matches(symbols):
         if length < SHORTEST:
             continue
         for template, place in automaton.ends[state]:
+            size = len(TEMPLATES[template][1].split())
             # Extend the best chain that ends before this run in the text and in the template.
             earlier = [c for c in chains.get(template, ()) if c[0] <= end - length and c[1] <= place - length and end - length - c[0] <= GAP]
-            total = length + max((c[2] for c in earlier), default=0)
-            recent = [c for c in chains.get(template, ()) if end - c[0] <= GAP + len(TEMPLATES[template][1].split())]
-            chains[template] = [*recent, (end, place, total)]
-            found[template] = max(found.get(template, 0.0), total / len(TEMPLATES[template][1].split()))
-    return list(found.items())
+            before = max(earlier, key=lambda c: c[2], default=(0, 0, 0, end - length + 1))
+            total, first = length + before[2], before[3]
+            recent = [c for c in chains.get(template, ()) if end - c[0] <= GAP + size]
+            chains[template] = [*recent, (end, place, total, first)]
+            known = found.setdefault(template, [])
+            if known and first <= known[-1][2]:
+                known[-1] = max(known[-1], (total / size, first, end), key=lambda c: c[0])
+            else:
+                known.append((total / size, first, end))
+    return [(template, *span) for template, spans in found.items() for span in spans]
 
 
 def scan(texts: pa.Array) -> list[tuple]:
-    """n_words, n_base, first_word, last_word, base_labels, labels and score of each text."""
+    """n_words, n_base, first_word, last_word, base_labels, labels, score and spans of each text."""
     words, automaton, pairs, phrases = _templates()
     counts, found = split_words(folded(texts))
     coded = found.dictionary_encode()
@@ -163,29 +181,34 @@ def scan(texts: pa.Array) -> list[tuple]:
             near.append((begin, stop))
     rows = []
     for i, count in enumerate(counts.tolist()):
-        best = {}
+        best, spans = {}, {(place, place + len(_PHRASE_OF[label].split()) - 1, label) for place, label in base[i]}
         for begin, stop in stretches.get(i, ()):
-            for template, share in covered_spans(symbols[begin:stop].tolist()):
-                best[TEMPLATES[template][0]] = max(best.get(TEMPLATES[template][0], 0.0), share)
+            for template, share, first, last in covered_spans(symbols[begin:stop].tolist()):
+                label, offset = TEMPLATES[template][0], begin - int(starts[i])
+                best[label] = max(best.get(label, 0.0), share)
+                if share >= COVERED:
+                    spans.add((first + offset, last + offset, label))
         names = {label for _, label in base[i]}
         places = [place for place, _ in base[i]]
         labels = names | {label for label, share in best.items() if share >= COVERED}
         score = 1.0 if names else max(best.values(), default=0.0)
         rows.append((count, len(places), min(places, default=None), max(places, default=None),
-                     ",".join(sorted(names)), ",".join(sorted(labels)), min(score, 1.0)))
+                     ",".join(sorted(names)), ",".join(sorted(labels)), min(score, 1.0),
+                     ",".join(f"{label}:{first}:{last}" for first, last, label in sorted(spans))))
     return rows
 
 
 def find_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Licence phrases and notices in every whole text, a row for each row.
 
+    ``spans`` gives each find as label:first:last, in words counted from 0.
     Null and empty texts have no words, no labels and the score 0.
     """
     schema = StructType([df.schema[key], *(StructField(n, LongType()) for n in ("n_words", "n_base", "first_word", "last_word")),
-                         StructField("base_labels", StringType()), StructField("labels", StringType()), StructField("score", DoubleType())])
+                         StructField("base_labels", StringType()), StructField("labels", StringType()), StructField("score", DoubleType()), StructField("spans", StringType())])
 
     def transform(batch: pa.RecordBatch) -> pa.RecordBatch:
-        kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+        kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.string()]
         columns = [pa.array(values, kind) for values, kind in zip(zip(*scan(batch.column(text))), kinds)]
         return pa.RecordBatch.from_arrays([batch.column(key), *columns], schema.names)
 

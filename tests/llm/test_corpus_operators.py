@@ -164,6 +164,16 @@ def test_licence_texts(spark, docs):
     assert licenses.find_licenses(docs).count() == len(TEXTS)
 
 
+def test_licence_places_and_further_licences():
+    isc, mpl, free = (next(t for name, t in licenses.TEMPLATES if name == label) for label in ("isc", "mpl-2", "unlicense"))
+    mit = licenses.TEMPLATES[0][1]
+    rows = licenses.scan(pa.array([f"one two {mit} three four five {mit}", isc, f"x {mpl}", free, "Released under the MIT License."]))
+    size = len(mit.split())
+    assert rows[0][7] == f"mit:2:{size + 1},mit:{size + 5}:{2 * size + 4}"
+    assert [r[5] for r in rows] == ["mit", "isc", "mpl-2", "unlicense", "mit"]
+    assert rows[2][7] == f"mpl-2:1:{len(mpl.split())}" and "mit:0:4" in rows[4][7]
+
+
 def test_empty_tables(spark, docs, model):
     none = docs.limit(0)
     for made in (simhash.near_duplicate_groups(none), mixing.plan_mix(none), outliers.judge(none), segmentation.encode(none, model),
