@@ -2,7 +2,9 @@
 
 from aidstats.functions.dates import (
     iso_date_prefix,
+    month_index,
     month_number,
+    month_of_index,
     month_start,
     parse_month_day_year,
     quarter_start,
@@ -17,7 +19,7 @@ from aidstats.functions.text import (
 )
 
 __all__ = [
-    "iso_date_prefix", "month_number", "month_start", "parse_month_day_year",
+    "iso_date_prefix", "month_index", "month_number", "month_of_index", "month_start", "parse_month_day_year",
     "quarter_start", "reporting_year", "ratio", "rescale", "row_total",
     "count_from_text", "label_part", "split_piece", "strip_marks",
 ]

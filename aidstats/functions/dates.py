@@ -83,3 +83,15 @@ def date_literal(value: str | dt.date) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)
+
+
+def month_index(date: str | Column) -> Column:
+    """Calendar months since the year 0, so that neighbouring months differ by 1."""
+    d = _col(date)
+    return F.year(d) * F.lit(12) + F.month(d) - F.lit(1)
+
+
+def month_of_index(index: str | Column) -> Column:
+    """First day of the month with the given :func:`month_index`."""
+    i = _col(index)
+    return F.make_date(F.floor(i / F.lit(12)).cast("int"), (F.pmod(i, F.lit(12)) + F.lit(1)).cast("int"), F.lit(1))

@@ -16,10 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidstats.plans import combined, exports, indicators, rejections, state
+from aidstats.plans import combined, exports, indicators, rejections, repairs, restatements, state, suppression, targets, trends
 from aidstats.session import new_work_dir
 from aidstats.sources.sinks import write_csv_export
-from aidstats.sources.tables import Tables
+from aidstats.sources.tables import Tables, table_path
+from aidstats.streaming import arrivals, state_cases
 from aidstats.streaming import indicators as indicator_stream
 from aidstats.streaming import rejections as rejection_stream
 
@@ -121,6 +122,20 @@ def district_case_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.district_case_flow(t.case_openings, t.case_closings)
 
 
+def denial_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Read with the columns that the extract has, as a new category is a new column.
+    return state.denial_subtotals(spark.read.parquet(table_path(data_dir, "case_denials")))
+
+
+def approval_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.approval_rate_shifts(_rates(Tables(spark, data_dir)))
+
+
+def state_cases_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored extracts loaded as streams into a new table (see ``aidstats.streaming``)."""
+    return state_cases.state_cases_incremental(spark, data_dir)
+
+
 # Indicator feed -------------------------------------------------------------
 
 def _ind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +234,41 @@ def indicator_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_monthly_change(_ind(spark, data_dir))
 
 
+def indicator_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return targets.indicator_target_attainment(t.indicator_values, t.indicator_directions)
+
+
+def indicator_trend_report(spark: SparkSession, data_dir: str, months: int = 60) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return trends.indicator_trend_report(t.indicator_values, t.indicator_directions, months)
+
+
+def indicator_seasonal_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.indicator_seasonal_parts(_ind(spark, data_dir))
+
+
+def indicator_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.indicator_forecast(_ind(spark, data_dir))
+
+
+def indicator_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.indicator_forecast_errors(_ind(spark, data_dir))
+
+
+def figures_restated_since(spark: SparkSession, data_dir: str, day: str = restatements.REPORT_DAY) -> DataFrame:
+    return restatements.figures_restated_since(_ind(spark, data_dir), day)
+
+
+def suspect_indicator_months(spark: SparkSession, data_dir: str, k: float = 8.0) -> DataFrame:
+    return repairs.suspect_indicator_months(_ind(spark, data_dir), k)
+
+
+def publication_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed watched as a stream (see ``aidstats.streaming``)."""
+    return arrivals.publication_arrivals(spark, data_dir)
+
+
 # Rejection report -----------------------------------------------------------
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,8 +307,7 @@ def quarterly_denial_totals(spark: SparkSession, data_dir: str,
                             programme: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write the Totals export, newest quarter first, and return it as written."""
     totals = rejections.quarterly_denial_totals(_parsed(spark, data_dir), since, programme)
-    order = [F.col("center"), F.col(rejections.PROGRAMME), F.desc("quarter_start_date")]
-    return _written_export(spark, totals, "quarterly_denial_totals", out_dir, order)
+    return _written_export(spark, totals, "quarterly_denial_totals", out_dir, exports.file_order("quarterly_denial_totals", totals.columns))
 
 
 def denial_reason_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +434,11 @@ def quarterly_top_reasons(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     return rejections.quarterly_top_reasons(panel, labels, k)
 
 
-# Both sources ---------------------------------------------------------------
+def suppressed_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suppression.suppressed_count_estimates(Tables(spark, data_dir).rejection_report)
+
+
+# Several sources ---------------------------------------------------------------
 
 def applications_vs_denials(spark: SparkSession, data_dir: str,
                             app_id: int = indicators.APPLICATIONS_ID) -> DataFrame:
@@ -398,6 +451,11 @@ def approval_rate_comparison(spark: SparkSession, data_dir: str, rate_id: int =
     return combined.approval_rate_comparison(_rates(t), t.indicator_values, rate_id, district)
 
 
+def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return repairs.series_gap_report(t.case_openings, t.case_closings, t.case_denials, t.indicator_values)
+
+
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five published exports and return one row per export with its row count.
 

@@ -6,6 +6,9 @@ Each module covers one family of extracts:
 * ``indicators``  - the monthly indicator feed with its revisions
 * ``rejections``  - the quarterly rejection report by centre, programme and reason
 * ``combined``    - analyses that join the indicator feed and the rejection report
+* ``repairs``     - gaps and suspect months of monthly series
+* ``restatements``, ``targets``, ``trends`` - restated figures, attained targets, trends and forecasts
+* ``suppression`` - estimates of rejection counts that weren't published
 * ``exports``     - the five CSV exports written in one run
 
 A ``.sql`` file beside these modules states the result of an analysis in

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,10 @@ from aidstats.plans import indicators, rejections
 from aidstats.session import new_work_dir
 from aidstats.sources.sinks import write_csv_export
 
+def file_order(name: str, columns: list[str]) -> list[Column]:
+    """Order of the rows in an export's file: by its columns, but the Totals newest quarter first."""
+    return [F.desc(c) if name == "quarterly_denial_totals" and c == "quarter_start_date" else F.asc(c) for c in columns]
+
 
 def published_exports(ind: DataFrame, raw_report: DataFrame,
                       programme: str = rejections.CASH_ASSISTANCE) -> dict[str, DataFrame]:
@@ -48,8 +52,7 @@ def write_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir: s
         rows = new_work_dir(spark, "export-rows")
         exports[name].write.parquet(rows)
         stored = spark.read.parquet(rows)
-        newest_first = [F.col(stored.columns[0]).desc(), *stored.columns[1:]]
-        write_csv_export(stored.orderBy(*(newest_first if name == "quarterly_denial_totals" else stored.columns)), path)
+        write_csv_export(stored.orderBy(*file_order(name, stored.columns)), path)
         return name, stored.count()
 
     with ThreadPoolExecutor(max_workers=max(1, len(exports))) as pool:

@@ -50,7 +50,7 @@ def _restrict(ind: DataFrame, ids: Iterable[int] | None) -> DataFrame:
     return ind if ids is None else scan_filtered(ind, id=[int(i) for i in ids])
 
 
-def _per_publication(rows: DataFrame) -> DataFrame:
+def per_publication(rows: DataFrame) -> DataFrame:
     """One row per id, month and publication time: the greatest value then (null if all are)."""
     return (rows.groupBy("id", "_month", "retrieved_at")
             .agg(F.max("acceptedvalue").alias("_v")))
@@ -120,7 +120,7 @@ def indicator_revision_report(ind: DataFrame) -> DataFrame:
     the values at the earliest and latest time (``min_by`` / ``max_by``).
     """
     rows = with_month(ind).where(F.col("_month").isNotNull())
-    out = (_per_publication(rows)
+    out = (per_publication(rows)
            .groupBy("id", "_month")
            .agg(F.count(F.lit(1)).alias("versions"),
                 F.min("retrieved_at").alias("first_retrieved"),
@@ -141,7 +141,7 @@ def indicator_value_history(ind: DataFrame) -> DataFrame:
     null are the figures known at time ``t``.  A version that repeats the
     earlier value keeps its own row.
     """
-    versions = _per_publication(with_month(ind).where(F.col("_month").isNotNull()))
+    versions = per_publication(with_month(ind).where(F.col("_month").isNotNull()))
     w = series_window(["id", "_month"], "retrieved_at")
     return versions.select(
         "id", F.col("_month").alias("valuedate"), F.row_number().over(w).alias("version"),
@@ -256,26 +256,27 @@ def acceptance_rate_monthly(ind: DataFrame, ids: Iterable[int] = (ACCEPTANCE_RAT
     return cur.select("indicator", "id", "valuedate", "acceptedvalue")
 
 
-def _plain_current(ind: DataFrame) -> DataFrame:
+def plain_current(ind: DataFrame) -> DataFrame:
+    """(id, valuedate, acceptedvalue): the current value of every indicator month."""
     return current_values(ind, payload=(), versions=False).select("id", "valuedate", "acceptedvalue")
 
 
 def indicator_running_total(ind: DataFrame) -> DataFrame:
     """Running total of every indicator's current values over its whole history."""
-    return _plain_current(ind).withColumn(
+    return plain_current(ind).withColumn(
         "running_total", running_total("acceptedvalue", ["id"], "valuedate"))
 
 
 def indicator_reporting_year_mean(ind: DataFrame) -> DataFrame:
     """Mean of every indicator's current values per November-October reporting year."""
-    return (_plain_current(ind)
+    return (plain_current(ind)
             .groupBy("id", reporting_year("valuedate").alias("staggered_year"))
             .agg(F.count(F.lit(1)).alias("months"), strict_mean("acceptedvalue").alias("mean")))
 
 
 def indicator_quarterly_sum(ind: DataFrame) -> DataFrame:
     """Every indicator's current values summed into calendar quarters."""
-    return (_plain_current(ind)
+    return (plain_current(ind)
             .groupBy("id", quarter_start("valuedate").alias("quarter"))
             .agg(F.count(F.lit(1)).alias("months"), strict_sum("acceptedvalue").alias("value")))
 
@@ -288,6 +289,6 @@ def indicator_quarterly_growth(ind: DataFrame) -> DataFrame:
 
 def indicator_monthly_change(ind: DataFrame) -> DataFrame:
     """Change of every indicator's current value from its previous published month."""
-    cur = _plain_current(ind)
+    cur = plain_current(ind)
     change, relative = period_changes("acceptedvalue", ["id"], "valuedate")
     return cur.withColumns({"change": change, "relative_change": relative})

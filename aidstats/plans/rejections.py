@@ -82,6 +82,11 @@ def _typed(raw: DataFrame) -> DataFrame:
         F.col("total").contains("*").alias("suppressed"))
 
 
+def typed_copies_once(raw: DataFrame) -> DataFrame:
+    """The typed rows of :func:`parse_rejections` beside the published texts they were read from."""
+    return _typed(raw.select(*RAW_COLUMNS).distinct()).where(F.col("quarter_start_date").isNotNull())
+
+
 def parse_rejections(raw: DataFrame) -> DataFrame:
     """Typed report rows, exact copies read once, rows with an unreadable quarter set aside.
 
@@ -91,9 +96,7 @@ def parse_rejections(raw: DataFrame) -> DataFrame:
     first ``*`` or ``,``, so ``1,031`` reads as 1031 while ``*`` and
     ``1,234*`` are unreadable (null).
     """
-    distinct_rows = raw.select(*RAW_COLUMNS).distinct()
-    return (_typed(distinct_rows).where(F.col("quarter_start_date").isNotNull())
-            .select(*PARSED_COLUMNS))
+    return typed_copies_once(raw).select(*PARSED_COLUMNS)
 
 
 def rejection_quarantine(raw: DataFrame) -> DataFrame:

@@ -11,16 +11,21 @@ shuffle carries at most one row per district-month and task.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidstats.functions.dates import month_number, month_start, quarter_start
 from aidstats.functions.numbers import ratio, row_total
 from aidstats.operators.aggregates import strict_max, strict_sum
+from aidstats.operators.columns import columns_with_prefix
 from aidstats.operators.series import running_total, series_window
 from aidstats.sources.tables import TA_COLUMNS
 
 MONTH_KEYS = ("district", "year", "month")
+#: Assistance programmes, as they begin the names of the denial extract's columns.
+PROGRAMMES = ("ta", "fa", "sna")
 
 
 def with_month_number(df: DataFrame) -> DataFrame:
@@ -201,6 +206,29 @@ def denial_categories_monthly(denials: DataFrame) -> DataFrame:
             .select(*MONTH_KEYS, "category", "date", "denials", "total", "share"))
 
 
+def denial_subtotals(denials: DataFrame) -> DataFrame:
+    """Denials of each programme at every level of district, year and category, in one table.
+
+    Each column ``<programme>_<category>`` is reduced to one value per
+    district-month as in :func:`denial_categories_monthly`.  A dimension that
+    a row adds up over is null.  ``cells`` counts the district-months and
+    columns behind a row and ``unknown`` those without a value; ``denials``
+    adds up the others.  The finest level is built first, so the eight levels
+    are made from its few rows and not from the cells.
+    """
+    columns = columns_with_prefix(denials, *(f"{p}_" for p in PROGRAMMES))
+    cells = (with_month_number(denials.select(*MONTH_KEYS, *columns))
+             .groupBy(*MONTH_KEYS).agg(*[strict_max(c).alias(c) for c in columns])
+             .unpivot(["district", "year"], columns, "_column", "denials"))
+    finest = cells.groupBy(F.substring_index("_column", "_", 1).alias("programme"), "district", "year",
+                           F.expr("substring(_column, instr(_column, '_') + 1)").alias("category")).agg(
+        F.count(F.lit(1)).alias("cells"), F.count("denials").alias("known"), F.sum("denials").alias("denials"))
+    kept = [[k for k, keep in zip(("district", "year", "category"), choice) if keep] for choice in product((True, False), repeat=3)]
+    totals = finest.groupingSets([["programme", *level] for level in kept], "programme", "district", "year", "category").agg(
+        F.sum("cells").alias("cells"), F.sum("known").alias("known"), F.sum("denials").alias("denials"))
+    return totals.select("programme", "district", "year", "category", "cells", (F.col("cells") - F.col("known")).alias("unknown"), "denials")
+
+
 def district_cumulative_denials(rates: DataFrame) -> DataFrame:
     """Running totals of openings and denials per district over its whole history."""
     return (rates.select("district", "date", "total_openings", "total_denials")

@@ -1,4 +1,4 @@
-"""Declared schemas and scans of the five published extracts.
+"""Declared schemas and scans of the published extracts.
 
 The extracts are stored as Parquet (one dataset per table).  Every scan
 declares its schema, so nothing is inferred at run time, and Catalyst prunes
@@ -40,6 +40,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("indicator", _S), T.StructField("description", _S),
         T.StructField("valuedate", _S), T.StructField("acceptedvalue", _D),
         T.StructField("targetmmr", _D), T.StructField("retrieved_at", T.TimestampType())]),
+    "indicator_directions": T.StructType([
+        T.StructField("id", _L), T.StructField("desired_direction", _S)]),
     "rejection_report": T.StructType([
         T.StructField("date", _S), T.StructField("center", _S),
         T.StructField("type_of_government_assistance", _S),

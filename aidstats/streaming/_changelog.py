@@ -66,7 +66,7 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows below ``path``; none if it doesn't exist yet in a table folder that does."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -80,7 +80,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def _latest_snapshot(spark: SparkSession, table_dir: str,
                      schema: T.StructType) -> tuple[DataFrame | None, int | None]:
-    finished = _read_or_empty(spark, os.path.join(table_dir, FINISHED),
+    finished = read_or_empty(spark, os.path.join(table_dir, FINISHED),
                               T.StructType([T.StructField("upto", T.LongType())]))
     upto = finished.agg(F.max("upto")).first()[0]
     if upto is None:
@@ -112,7 +112,7 @@ def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
     ``batch_id`` filter prunes whole batch folders); ``upto`` leaves out
     batches after it.
     """
-    changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
+    changes = read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
     return _fold(changes, _latest_snapshot(spark, table_dir, schema), keys, schema, upto, greatest)
 
 
@@ -126,7 +126,7 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
     running stream adds meanwhile stay for the next read or compaction.
     Running it again with no new batch leaves the newest snapshot as it is.
     """
-    changes = _read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
+    changes = read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
     upto = changes.agg(F.max("batch_id")).first()[0]
     upto = changes.where(F.col("batch_id") < F.lit(upto)).agg(F.max("batch_id")).first()[0]
     if upto is None:

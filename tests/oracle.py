@@ -11,7 +11,7 @@ import pandas as pd
 
 from aidstats.plans import reference_sql
 
-TABLES = ("case_openings", "case_closings", "case_denials", "indicator_values", "rejection_report")
+TABLES = ("case_openings", "case_closings", "case_denials", "indicator_values", "indicator_directions", "rejection_report")
 
 
 def duckdb_result(data_dir: str, name: str) -> pd.DataFrame:

@@ -74,3 +74,16 @@ def test_csv_keeps_blanks_and_line_breaks(spark, scratch):
     path = os.path.join(scratch, "texts")
     write_csv_export(rows, path)
     assert sorted(scan_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_totals_file_is_ordered_like_the_single_export(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+
+    def lines(folder):
+        return [line for f in sorted(glob.glob(os.path.join(folder, "quarterly_denial_totals", "part-*.csv"))) for line in open(f)]
+    jobs.export_reports(spark, data_dir, os.path.join(scratch, "all"))
+    jobs.quarterly_denial_totals(spark, data_dir, programme="Cash Assistance", out_dir=os.path.join(scratch, "one"))
+    written = lines(os.path.join(scratch, "all"))
+    assert written == lines(os.path.join(scratch, "one")) and len(written) > 10
+    first = [line.split(",") for line in written if line.startswith(written[1].split(",")[0])]
+    assert [row[2] for row in first] == sorted((row[2] for row in first), reverse=True)

@@ -9,7 +9,10 @@ from aidstats import jobs
 from aidstats.plans import exports, indicators, rejections
 from aidstats.sources.tables import Tables
 
-SKIP = {"export_reports", "indicator_incremental_upsert", "rejection_report_incremental"}
+SKIP = {"export_reports", "indicator_incremental_upsert", "rejection_report_incremental",
+        "state_cases_incremental", "publication_arrivals"}
+#: Divides whole series by dynamic programming, which no built-in expresses.
+GROUPED_PYTHON = {"approval_rate_shifts"}
 NAMES = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
          if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in SKIP]
 EXPORTS = {"caseload_monthly", "applications_monthly", "acceptance_rate_monthly",
@@ -32,7 +35,7 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(set(NAMES) - GROUPED_PYTHON))
 def test_no_python_evaluation(spark, data_root, name):
     text = plan_text(planned(spark, name, os.path.join(data_root, "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
