@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidstats.llm._pieces import read_model
+from aidstats.llm.importance import draw, importance
 from aidstats.llm.language import add_language, fit_languages, held_out
 from aidstats.llm.licenses import find_licenses
 from aidstats.llm.mixing import plan_mix
@@ -91,3 +92,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good"))
     return add_quality(docs, co_train(docs, labels))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw one in twenty."""
+    scored = importance(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return draw(scored).select("doc_id", "n_features", "weight", "score", "rank")
