@@ -13,6 +13,7 @@ from aidstats.llm.language import add_language, fit_languages, held_out
 from aidstats.llm.licenses import find_licenses
 from aidstats.llm.mixing import plan_mix
 from aidstats.llm.outliers import judge
+from aidstats.llm.packing import pack
 from aidstats.llm.personal_data import KINDS, find_personal_data, fit_potentials
 from aidstats.llm.quality import add_quality, co_train
 from aidstats.llm.segmentation import encode
@@ -72,12 +73,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_licenses(read_documents(spark, data_dir))
 
 
+def word_tokenizer(file: str | None = None) -> str:
+    """The definition of a tokenizer from its file, by default the word tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as opened:
+        return opened.read()
+
+
 def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write every document's token ids to compact files and check what is read back from them."""
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        definition = file.read()
     path = new_work_dir(spark, "token-files")
-    codebook = encode_to_files(read_documents(spark, data_dir), definition, 1, path)
+    codebook = encode_to_files(read_documents(spark, data_dir), word_tokenizer(tokenizer_file), 1, path)
     return checksums(read_token_files(spark.read.parquet(path), codebook))
 
 
@@ -98,3 +103,10 @@ def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to the benchmark texts and draw one in twenty."""
     scored = importance(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return draw(scored).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens and report every piece with its checksum."""
+    pieces = pack(read_documents(spark, data_dir), word_tokenizer(tokenizer_file), end_id=1)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
