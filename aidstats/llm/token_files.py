@@ -27,69 +27,71 @@ LONGEST_CODE = 20
 CHECKPOINT = 256
 BLOCK_BYTES = 1 << 20
 #: Parts of words whose ids a worker remembers, at most.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: Text that is encoded at a time.
 CHUNK_BYTES = 4 << 20
-_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+)"
+#: Words of these characters are cut into parts: printable ASCII, and Latin letters with one lower-case letter each.
+_SIMPLE = "^[!-~À-ÖØ-öø-įı-ſ]+$"
+_PARTS = "('s|'t|'re|'ve|'m|'ll|'d|[a-zß-ſ]+|[0-9]|[^a-z0-9ß-ſ]+)"
 
 
-def _is_plain(words: pa.Array) -> pa.Array:
-    """Whether words are of printable ASCII and hold no special token."""
-    return pc.and_(pc.match_substring_regex(words, "^[!-~]+$"), pc.invert(pc.match_substring(words, "<|")))
+def _byte_characters() -> dict[int, int]:
+    """The vocabulary writes bytes that don't print as the characters from 256 on, in order."""
+    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in printing)}
 
 
 class WordEncoder:
     """Ids of single words, put together from the ids of their parts.
 
     The tokenizer drops white space and never joins words, so a text's ids
-    are those of its words.  Words of printable ASCII are cut as the
-    tokenizer cuts them and their parts encoded by its model directly, which
-    saves normalising them.  Other words are one part, which the whole
-    tokenizer encodes.  Each part is encoded once as long as it is remembered.
+    are those of its words.  Simple words are cut as the tokenizer cuts them
+    and their parts given to its model directly, which saves normalising
+    them.  Other words are one part, which the whole tokenizer encodes.  Each
+    part is encoded once as long as it is remembered.  Ids are kept in arrays,
+    as Python would search hundreds of thousands of lists for garbage again
+    and again.
     """
 
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
-        self.model = Tokenizer(self.full.model)
+        self.model = self.full.model
+        self.byte_characters = _byte_characters()
         self._forget()
 
     def _forget(self) -> None:
-        # The ids of a known part lie between two neighbouring ends.
-        self.known = pa.array([], pa.string())
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _remember(self, tokenizer: Tokenizer, parts: pa.Array) -> None:
-        ids, ends = array("I"), array("q")
-        for one in tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False):
-            ids.extend(one.ids)
-            ends.append(len(ids))
-        self.known = pa.concat_arrays([self.known, parts])
-        self.ends = np.concatenate((self.ends, np.array(ends, np.int64) + len(self.ids)))
-        self.ids = np.concatenate((self.ids, np.array(ids, np.uint32)))
-
-    def _places(self, parts: pa.Array) -> np.ndarray:
-        """Where the parts, all different, stand among the known ones; new ones are encoded first."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        new = parts.filter(pc.invert(pc.is_in(parts, self.known)))
-        if len(new):
-            simple = _is_plain(new)
-            self._remember(self.model, new.filter(simple))
-            self._remember(self.full, new.filter(pc.invert(simple)))
-        return pc.index_in(parts, self.known).to_numpy()
+        # The ids of the nth known part lie between two neighbouring ends.
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _learn(self, part: str, simple: bool) -> int:
+        """Encode a new part; returns its place among the known ones."""
+        if simple:
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.byte_characters)
+            self.ids.extend([token.id for token in self.model.tokenize(written)])
+        else:
+            self.ids.extend(self.full.encode(part, add_special_tokens=False).ids)
+        self.ends.append(len(self.ids))
+        place = self.known[part] = len(self.known)
+        return place
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each word has, and the ids of all words in order."""
-        plain = _is_plain(words)
-        words = pc.if_else(plain, pc.ascii_lower(words), words)
-        mixed = pc.and_(plain, pc.match_substring_regex(words, "[^a-z]"))
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        simple = pc.and_(pc.match_substring_regex(words, _SIMPLE), pc.invert(pc.match_substring(words, "<|")))
+        words = pc.if_else(simple, pc.utf8_lower(words), words)
+        mixed = pc.and_(simple, pc.match_substring_regex(words, "[^a-zß-ſ]"))
         cut = pc.replace_substring_regex(words.filter(mixed), _PARTS, r"\1 ")
         lists = pc.split_pattern(pc.replace_with_mask(words, mixed, cut), " ")
         parts = lists.flatten().dictionary_encode()
-        index = self._places(parts.dictionary)[parts.indices.to_numpy()]
-        starts, sizes = self.ends[index], np.diff(self.ends)[index]
-        counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        return sums(sizes, counts), self.ids[ragged(starts, sizes)]
+        others = set(words.filter(pc.invert(simple)).to_pylist())
+        known, learn = self.known.get, self._learn
+        places = np.array([learn(part, part not in others) if (place := known(part)) is None else place for part in parts.dictionary.to_pylist()], np.int64)
+        ends = np.array(self.ends, np.int64)
+        index = places[parts.indices.to_numpy()]
+        starts, sizes = ends[index], ends[index + 1] - ends[index]
+        return sums(sizes, pc.list_value_length(lists).to_numpy().astype(np.int64)), np.array(self.ids, np.uint32)[ragged(starts, sizes)]
 
 
 @lru_cache(maxsize=1)
