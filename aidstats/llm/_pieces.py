@@ -10,8 +10,8 @@ import sentencepiece
 from aidstats.llm._text import starts_of
 
 SPACE = "▁"
-#: Longer words are cut into parts of so many characters, so that products of probabilities stay in range.
-PART = 32
+#: After so many characters of a word its probabilities are scaled anew, so that their products stay in range.
+RESCALE = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,15 +73,12 @@ class Lattice:
     """
 
     def __init__(self, vocab: Vocabulary, points: np.ndarray, counts: np.ndarray):
-        self.parts = -(-counts // PART)
-        sizes = np.full(int(self.parts.sum()), PART)
-        full = counts > 0
-        sizes[np.cumsum(self.parts)[full] - 1] = (counts - PART * (self.parts - 1))[full]
+        self.sizes = sizes = counts
         total = len(points)
         self.starts = starts_of(sizes)
         self.last = self.starts + sizes - 1
         within = np.arange(total) - np.repeat(self.starts, sizes)
-        longest = min(vocab.longest, PART)
+        self.longest = longest = vocab.longest
         found = np.zeros((total, longest), np.uint16 if vocab.size < 65535 else np.uint32)
         running, letters = np.zeros(total, np.uint64), points.astype(np.uint64) + np.uint64(1)
         for length in range(1, longest + 1):
@@ -99,36 +96,54 @@ class Lattice:
         begin = self.end - length
         self.source = np.where(within[begin] == 0, total, begin - 1)
         self.first = np.concatenate(([0], np.cumsum(np.bincount(self.end, minlength=total))))
-        offset = within[self.end].astype(np.uint8)
+        # Small numbers are sorted much faster.
+        offset = within[self.end].astype(np.min_scalar_type(int(sizes.max(initial=1))))
         self.order = np.argsort(offset, kind="stable")
         self.steps = np.concatenate(([0], np.cumsum(np.bincount(offset, minlength=1))))
 
-    def forward(self, prob: np.ndarray) -> np.ndarray:
-        """For every character, the probability of its part up to there over all segmentations.
+    def forward(self, prob: np.ndarray, chance: np.ndarray | None = None) -> np.ndarray:
+        """Log probability of each word, summed over all its segmentations.
 
         ``prob`` has a row for each piece and may have a column for each
-        model.  One more row, the last, stands for the start of a part.
+        model.  ``chance``, a number for each edge, is filled with the
+        probability that the edge is the piece that ends at its character,
+        given that one ends there.
         """
+        # For every character the probability of the word up to there; the last row is the start of a word.
         alpha = np.ones((len(self.first), *prob.shape[1:]))
-        for begin, stop in zip(self.steps[:-1], self.steps[1:]):
+        logs = np.zeros((len(self.sizes), *prob.shape[1:]))
+        period = max(RESCALE, self.longest)
+        for step, (begin, stop) in enumerate(zip(self.steps[:-1], self.steps[1:])):
+            if step and step % period == 0:
+                # No piece reaches back further than the longest, so only those rows are needed again.
+                going = np.flatnonzero(self.sizes > step)
+                latest = self.starts[going] + step - 1
+                scale = alpha[latest]
+                logs[going] += np.log(scale)
+                alpha[latest[:, None] - np.arange(self.longest)] /= scale[:, None]
             edges = self.order[begin:stop]
             ends = self.end[edges]
             first = np.flatnonzero(np.diff(ends, prepend=-1))
-            alpha[ends[first]] = np.add.reduceat(alpha[self.source[edges]] * prob[self.piece[edges]], first, axis=0)
-        return alpha
-
-    def log_probabilities(self, prob: np.ndarray) -> np.ndarray:
-        """Log probability of each part."""
-        return np.log(self.forward(prob)[self.last])
+            ways = alpha[self.source[edges]] * prob[self.piece[edges]]
+            alpha[ends[first]] = np.add.reduceat(ways, first, axis=0)
+            if chance is not None:
+                chance[edges] = ways / alpha[ends]
+        return logs + np.log(alpha[self.last])
+
+    def chances(self, prob: np.ndarray) -> np.ndarray:
+        """For each edge, the probability that it is the piece that ends at its character, given that one ends there."""
+        chance = np.empty(len(self.end))
+        self.forward(prob, chance)
+        return chance
 
     def expected_counts(self, prob: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the parts, each counted ``weights`` times."""
-        alpha = self.forward(prob)
-        beta = np.zeros(len(self.first))
-        beta[self.last] = weights / alpha[self.last]
+        """How often each piece is expected in the words, each counted ``weights`` times."""
+        chance = self.chances(prob)
+        # How often a piece is expected to end at each character, from the words' ends backwards.
+        flow = np.zeros(len(self.first))
+        flow[self.last] = weights
         for begin, stop in zip(self.steps[-2::-1], self.steps[:0:-1]):
             edges = self.order[begin:stop]
-            beta[self.source[edges]] += prob[self.piece[edges]] * beta[self.end[edges]]
-            beta[-1] = 0
-        share = alpha[self.source] * prob[self.piece] * beta[self.end]
-        return np.bincount(self.piece, share, minlength=len(prob))
+            # Edges that end at the same offset have different words or lengths, so no source comes twice but the start.
+            flow[self.source[edges]] += flow[self.end[edges]] * chance[edges]
+        return np.bincount(self.piece, flow[self.end] * chance, minlength=len(prob))

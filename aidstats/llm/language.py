@@ -65,8 +65,7 @@ def fit_languages(labelled: DataFrame, model: bytes, lang: str = "lang", text: s
             tally = pc.value_counts(words.filter(pa.array(owner == name)))
             if len(tally):
                 lattice = _lattice(model, tally.field("values"))
-                weights = np.repeat(tally.field("counts").to_numpy(), lattice.parts)
-                expected = lattice.expected_counts(known.get(name, start), weights)
+                expected = lattice.expected_counts(known.get(name, start), tally.field("counts").to_numpy())
                 kept = np.flatnonzero(expected > 1e-6)
                 found.append(pd.DataFrame({"lang": name, "piece": kept, "n": expected[kept]}))
         frame = pd.concat(found) if found else pd.DataFrame({"lang": [], "piece": [], "n": []})
@@ -105,7 +104,7 @@ def add_language(df: DataFrame, languages: tuple[list[str], np.ndarray], model:
         best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if len(words) and names:
             lattice = _lattice(model, coded.dictionary)
-            each = sums(lattice.log_probabilities(prob), lattice.parts)
+            each = lattice.forward(prob)
             total = sums(each[coded.indices.to_numpy()], counts)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             margin = (total - total.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(counts, 1))[:, None]

@@ -50,18 +50,14 @@ def sample_pieces(vocab: Vocabulary, texts: pa.Array, seeds: np.ndarray, tempera
     points = np.insert(points, starts_of(sizes), ord(SPACE))
     lattice = Lattice(vocab, points, sizes + 1)
     prob = vocab.zipf() ** temperature
-    alpha = lattice.forward(prob)
-    chance = alpha[lattice.source] * prob[lattice.piece] / alpha[lattice.end]
-
-    # One state for each part of each word in the texts.
-    index = coded.indices.to_numpy()
-    parts = lattice.parts[index]
-    part = ragged(starts_of(lattice.parts)[index], parts)
-    per_text = sums(parts, counts)
-    place = np.arange(len(part)) - np.repeat(starts_of(per_text), per_text)
-    state = np.repeat(seeds, per_text) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
-    at = lattice.last[part]
-    who = np.arange(len(part))
+    chance = lattice.chances(prob)
+
+    # One state for each word in the texts.
+    word = coded.indices.to_numpy()
+    place = np.arange(len(word)) - np.repeat(starts_of(counts), counts)
+    state = np.repeat(seeds, counts) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+    at = lattice.last[word]
+    who = np.arange(len(word))
     drawn: list[tuple[np.ndarray, np.ndarray]] = []
     while len(who):
         state = state + np.uint64(0x9E3779B97F4A7C15)
@@ -77,7 +73,7 @@ def sample_pieces(vocab: Vocabulary, texts: pa.Array, seeds: np.ndarray, tempera
         at = lattice.source[edge]
         on = at < len(points)
         who, at, state = who[on], at[on], state[on]
-    lengths = np.zeros(len(part), np.int64)
+    lengths = np.zeros(len(word), np.int64)
     for who, _ in drawn:
         lengths[who] += 1
     ends = np.cumsum(lengths) - 1
@@ -85,7 +81,7 @@ def sample_pieces(vocab: Vocabulary, texts: pa.Array, seeds: np.ndarray, tempera
     for step, (who, edge) in enumerate(drawn):
         edges[ends[who] - step] = edge
     ids = lattice.piece[edges]
-    per_text = sums(lengths, per_text)
+    per_text = sums(lengths, counts)
 
     fallback = np.flatnonzero(ids == vocab.size)
     if len(fallback):
@@ -117,15 +113,17 @@ def decode_pieces(vocab: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> pa.
     return pa.StringArray.from_buffers(len(counts), pa.py_buffer(offsets), pa.py_buffer(data[kept].tobytes()))
 
 
-def encode(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", seed: int = 0, temperature: float = 1.0) -> DataFrame:
+def encode(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", seed: int = 0, temperature: float = 1.0,
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """(key, pieces): a sampled segmentation of every whole text as piece ids.
 
     Null has null pieces and the empty text an empty list.  Rows that repeat
     a key and a text get the same pieces.  Characters without a piece are
-    written as the pieces of their bytes, so every text can be decoded.
+    written as the pieces of their bytes, so every text can be decoded.  The
+    columns named in ``keep`` are returned besides.
     """
-    schema = StructType([df.schema[key], StructField("pieces", ArrayType(IntegerType(), False))])
-    hashed = df.select(key, text, F.xxhash64(F.lit(seed), key).alias("_seed"))
+    schema = StructType([df.schema[key], *(df.schema[c] for c in keep), StructField("pieces", ArrayType(IntegerType(), False))])
+    hashed = df.select(key, text, *keep, F.xxhash64(F.lit(seed), key).alias("_seed"))
 
     def transform(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(text)
@@ -133,7 +131,7 @@ def encode(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text",
         ids, counts = sample_pieces(vocabulary(model), pc.fill_null(texts, ""), seeds, temperature)
         offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32(), mask=np.append(pc.is_null(texts).to_numpy(zero_copy_only=False), False))
         pieces = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-        return pa.RecordBatch.from_arrays([batch.column(key), pieces], [key, "pieces"])
+        return pa.RecordBatch.from_arrays([batch.column(key), *map(batch.column, keep), pieces], schema.names)
 
     return hashed.mapInArrow(in_chunks(transform, text, 2 << 20), schema)
 
