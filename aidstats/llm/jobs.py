@@ -16,7 +16,7 @@ from aidstats.llm.outliers import judge
 from aidstats.llm.packing import pack
 from aidstats.llm.personal_data import KINDS, find_personal_data, fit_potentials
 from aidstats.llm.quality import add_quality, co_train
-from aidstats.llm.segmentation import decode, encode
+from aidstats.llm.segmentation import encode
 from aidstats.llm.simhash import near_duplicate_groups
 from aidstats.llm.token_files import checksums, encode_to_files, read_token_files
 from aidstats.session import new_work_dir
@@ -49,10 +49,7 @@ def document_languages(spark: SparkSession, data_dir: str, model_file: str | Non
 
 def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode every document as a reproducible random segmentation into pieces, and tell whether it decodes unchanged."""
-    model = read_model(model_file or piece_model())
-    pieces = encode(read_documents(spark, data_dir).withColumn("digest", F.sha2("text", 256)), model, keep=("digest",))
-    decoded = decode(pieces.withColumn("spelled", F.col("pieces")), model, "spelled", "text")
-    pieces = decoded.select("doc_id", "pieces", F.sha2("text", 256).eqNullSafe(F.col("digest")).alias("unchanged"))
+    pieces = encode(read_documents(spark, data_dir), read_model(model_file or piece_model()), verify=True)
     return pieces.withColumn("n_pieces", F.when(F.col("pieces").isNotNull(), F.size("pieces").cast("long")))
 
 

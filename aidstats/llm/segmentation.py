@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from aidstats.llm._pieces import SPACE, Lattice, Vocabulary, vocabulary
 from aidstats.llm._text import code_points, in_chunks, ragged, starts_of, sums
@@ -114,16 +114,17 @@ def decode_pieces(vocab: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> pa.
 
 
 def encode(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", seed: int = 0, temperature: float = 1.0,
-           keep: tuple[str, ...] = ()) -> DataFrame:
+           verify: bool = False) -> DataFrame:
     """(key, pieces): a sampled segmentation of every whole text as piece ids.
 
     Null has null pieces and the empty text an empty list.  Rows that repeat
     a key and a text get the same pieces.  Characters without a piece are
-    written as the pieces of their bytes, so every text can be decoded.  The
-    columns named in ``keep`` are returned besides.
+    written as the pieces of their bytes, so every text can be decoded.  With
+    ``verify`` the pieces are decoded at once, and the column ``unchanged``
+    tells whether that gives the text again.
     """
-    schema = StructType([df.schema[key], *(df.schema[c] for c in keep), StructField("pieces", ArrayType(IntegerType(), False))])
-    hashed = df.select(key, text, *keep, F.xxhash64(F.lit(seed), key).alias("_seed"))
+    schema = StructType([df.schema[key], StructField("pieces", ArrayType(IntegerType(), False)), *([StructField("unchanged", BooleanType())] if verify else [])])
+    hashed = df.select(key, text, F.xxhash64(F.lit(seed), key).alias("_seed"))
 
     def transform(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(text)
@@ -131,7 +132,8 @@ def encode(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text",
         ids, counts = sample_pieces(vocabulary(model), pc.fill_null(texts, ""), seeds, temperature)
         offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32(), mask=np.append(pc.is_null(texts).to_numpy(zero_copy_only=False), False))
         pieces = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-        return pa.RecordBatch.from_arrays([batch.column(key), *map(batch.column, keep), pieces], schema.names)
+        same = [pc.equal(decode_pieces(vocabulary(model), ids, counts), pc.fill_null(texts, ""))] if verify else []
+        return pa.RecordBatch.from_arrays([batch.column(key), pieces, *same], schema.names)
 
     return hashed.mapInArrow(in_chunks(transform, text, 2 << 20), schema)
 

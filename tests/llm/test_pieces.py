@@ -7,6 +7,7 @@ import numpy as np
 
 from aidstats.llm._pieces import SPACE, Lattice, read_model, vocabulary
 from aidstats.llm.jobs import piece_model
+from aidstats.llm.segmentation import encode
 
 
 def plain_logs(vocab, word, prob):
@@ -39,3 +40,11 @@ def test_lattice_equals_plain_forward_pass():
     assert np.allclose(lattice.forward(two), [[e[0], plain_logs(vocab, w, prob ** 2)[0]] for e, w in zip(expected, words)], rtol=1e-10)
     weights = np.arange(1, len(words) + 1)
     assert np.allclose(lattice.expected_counts(prob, weights), sum(w * e[1] for w, e in zip(weights, expected)), atol=1e-9)
+
+
+def test_whole_texts_decode_unchanged(spark):
+    texts = [None, "", " ", "  two  blanks ", "▁mark \n\t", "語" * 300, "a" * 5000, "x y " * 30000, "\x00\u0085é👍🏽"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = encode(df, read_model(piece_model()), verify=True).collect()
+    assert len(found) == len(texts) and all(r.unchanged for r in found)
+    assert [r.pieces for r in found if r.doc_id < 2] == [None, []]
