@@ -1,7 +1,6 @@
 """DataFrame operators for keyed monthly and quarterly series."""
 
 from aidstats.operators.aggregates import (
-    latest_per_key,
     strict_max,
     strict_mean,
     strict_sum,
@@ -16,13 +15,11 @@ from aidstats.operators.series import (
     period_changes,
     running_total,
     series_window,
-    share_within,
 )
 
 __all__ = [
-    "latest_per_key", "strict_max", "strict_mean", "strict_sum",
+    "strict_max", "strict_mean", "strict_sum",
     "columns_with_prefix", "select_by_prefix", "select_positional", "join_null_safe", "mark_membership", "percent_of_total", "rank_within",
     "top_k", "pivot_labels", "unpivot_measures", "growth_measures",
     "impute_neighbours", "period_changes", "running_total", "series_window",
-    "share_within",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aidstats.functions.numbers import ratio
@@ -75,16 +75,3 @@ def impute_neighbours(value: str | Column, keys: Sequence[str], order: str | Col
     hit = _col(order).isin([F.lit(a) for a in at])
     repaired = (F.lag(v, 1).over(w) + F.lead(v, 1).over(w)) / F.lit(2.0)
     return F.when(hit, repaired).otherwise(v)
-
-
-def share_within(value: str | Column, group: Sequence[str]) -> Column:
-    """Value over the strict sum of its group; null if any is null or the sum is 0."""
-    v = _col(value)
-    w = Window.partitionBy(*group)
-    total = F.when(F.count(v).over(w) == F.count(F.lit(1)).over(w), F.sum(v).over(w))
-    return ratio(v, total)
-
-
-def with_growth(df: DataFrame, value: str, keys: Sequence[str], order: str) -> DataFrame:
-    """``df`` with the three growth columns of :func:`growth_measures`."""
-    return df.withColumns(growth_measures(value, keys, order))
