@@ -28,10 +28,18 @@ TEMPLATES = (
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     ("apache-2", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
     ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of"),
     ("gpl", "the gnu general public license is a free copyleft license for software and other kinds of works"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
@@ -181,17 +189,24 @@ def scan(texts: pa.Array) -> list[tuple]:
             near.append((begin, stop))
     rows = []
     for i, count in enumerate(counts.tolist()):
-        best, spans = {}, {(place, place + len(_PHRASE_OF[label].split()) - 1, label) for place, label in base[i]}
+        best, covered = 0.0, []
+        spans = {(place, place + len(_PHRASE_OF[label].split()) - 1, label) for place, label in base[i]}
         for begin, stop in stretches.get(i, ()):
             for template, share, first, last in covered_spans(symbols[begin:stop].tolist()):
                 label, offset = TEMPLATES[template][0], begin - int(starts[i])
-                best[label] = max(best.get(label, 0.0), share)
+                best = max(best, share)
                 if share >= COVERED:
-                    spans.add((first + offset, last + offset, label))
+                    covered.append((share * len(TEMPLATES[template][1].split()), share, first + offset, last + offset, label))
+        # Notices of related licences share most of their words: where finds overlap, the one that covers most words holds.
+        held: list[tuple[int, int, str]] = []
+        for _, _, first, last, label in sorted(covered, reverse=True):
+            if all(last < other[0] or first > other[1] for other in held):
+                held.append((first, last, label))
+        spans |= set(held)
         names = {label for _, label in base[i]}
         places = [place for place, _ in base[i]]
-        labels = names | {label for label, share in best.items() if share >= COVERED}
-        score = 1.0 if names else max(best.values(), default=0.0)
+        labels = names | {label for _, _, label in held}
+        score = 1.0 if names else best
         rows.append((count, len(places), min(places, default=None), max(places, default=None),
                      ",".join(sorted(names)), ",".join(sorted(labels)), min(score, 1.0),
                      ",".join(f"{label}:{first}:{last}" for first, last, label in sorted(spans))))

@@ -164,6 +164,20 @@ def test_licence_texts(spark, docs):
     assert licenses.find_licenses(docs).count() == len(TEXTS)
 
 
+def test_related_licences_are_told_apart():
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    free = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+            "as published by the Free Software Foundation, either version 3 of the License")
+    notices = {"cc-by": creative.format(""), "cc-by-sa": creative.format("-ShareAlike"), "cc-by-nd": creative.format("-NoDerivatives"),
+               "cc-by-nc": creative.format("-NonCommercial"), "cc-by-nc-sa": creative.format("-NonCommercial-ShareAlike"),
+               "cc-by-nc-nd": creative.format("-NonCommercial-NoDerivatives"), "gpl": free.format(""), "lgpl": free.format("Lesser "), "agpl": free.format("Affero "),
+               "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+               "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"}
+    assert [r[5] for r in licenses.scan(pa.array(list(notices.values())))] == list(notices)
+    both = licenses.scan(pa.array([notices["cc-by-nc"] + " Some words between the two. " + notices["lgpl"]]))
+    assert both[0][5] == "cc-by-nc,lgpl"
+
+
 def test_licence_places_and_further_licences():
     isc, mpl, free = (next(t for name, t in licenses.TEMPLATES if name == label) for label in ("isc", "mpl-2", "unlicense"))
     mit = licenses.TEMPLATES[0][1]
