@@ -6,9 +6,10 @@ any two spans, of one text or of two, are compared in constant time, and the
 longest common extension of two positions is found by binary search.
 
 A fingerprint keeps the text's length, the hash of the whole text under two
-bases, and the hashes of its prefixes and suffixes at lengths that grow by a
-fixed ratio.  Two fingerprints therefore tell how much of their texts agrees
-from either end without the texts.
+bases, the hashes of its prefixes and suffixes at lengths that grow by a fixed
+ratio, and the smallest hashes of all its short spans.  Two fingerprints
+therefore tell, without the texts, how much of these agrees from either end,
+and how many spans they share wherever those stand.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aidstats.llm._text import code_points, filled, in_chunks, starts_of
+from aidstats.llm._text import code_points, filled, in_chunks, ragged, starts_of
 
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (1_000_003, 754_974_721)
 #: Prefix and suffix lengths kept in a fingerprint: four for each doubling.
 SHORTEST, STEPS = 8, 4
+#: Code points of a short span, and how many spans' hashes are kept.
+SPAN, KEPT = 24, 64
 
 
 def _mod(x: np.ndarray) -> np.ndarray:
@@ -90,8 +93,31 @@ def _grid(longest: int) -> np.ndarray:
     return lengths[lengths <= longest]
 
 
+def _least_spans(running: np.ndarray, starts: np.ndarray, counts: np.ndarray, inverse: np.ndarray) -> list[np.ndarray]:
+    """The smallest distinct hashes of each text's spans; none for a text shorter than a span.
+
+    Which spans these are depends on their content alone, so texts that share
+    a passage tend to keep the same spans of it.
+    """
+    sizes = np.maximum(counts - SPAN + 1, 0)
+    places = ragged(starts, sizes)
+    hashes = _mod(_mod(running[places + SPAN] - running[places]) * inverse[places - np.repeat(starts, sizes)]).astype(np.uint32)
+    # Four times as many hashes as needed lie below this limit on average; only those are sorted.
+    limits = int(PRIME) * np.minimum(1.0, 4 * KEPT / np.maximum(sizes, 1))
+    low = hashes < np.repeat(limits, sizes)
+    ends = np.concatenate(([0], np.cumsum(low)))
+    begins, few = starts_of(sizes), hashes[low]
+    found = []
+    for begin, size in zip(begins.tolist(), sizes.tolist()):
+        least = np.unique(few[ends[begin]:ends[begin + size]])
+        if len(least) < KEPT < size:
+            least = np.unique(hashes[begin:begin + size])
+        found.append(least[:KEPT].astype(">u4"))
+    return found
+
+
 def fingerprints_of(texts: pa.Array) -> list[str]:
-    """Fingerprint of each text: length, whole hash, then prefix and suffix hashes, in hexadecimal."""
+    """Fingerprint of each text: length, whole hash, prefix and suffix hashes, then span hashes, in hexadecimal."""
     points, counts = code_points(filled(texts))
     starts = starts_of(counts)
     longest = int(counts.max(initial=0))
@@ -113,24 +139,14 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
             cut = counts[:, None] - kept
             suffix = _mod(_mod(running[(starts + counts)][:, None] - running[starts[:, None] + cut]) * inverse[cut])
             ends = np.stack((prefix, suffix), axis=2).astype(">u4")
+            spans = _least_spans(running, starts, counts, inverse)
     head = np.stack([counts.astype(np.uint64), *whole], axis=1).astype(">u4")
     used = np.searchsorted(grid, counts, "right")
-    return [head[i].tobytes().hex() + ends[i, : used[i]].tobytes().hex() for i in range(len(counts))]
-
+    return [head[i].tobytes().hex() + ends[i, : used[i]].tobytes().hex() + spans[i].tobytes().hex() for i in range(len(counts))]
 
-def likeness(a: str, b: str) -> float:
-    """Share of the longer text that agrees from the start or from the end, told from two fingerprints.
 
-    1 for equal texts.  Otherwise the greatest kept lengths whose prefix and
-    suffix hashes agree are found by binary search and added up; being
-    rounded down to a kept length, the sum is a lower estimate.
-    """
-    if a == b:
-        return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(f), ">u4") for f in (a, b))
-    shorter, longer = sorted((int(x[0]), int(y[0])))
-    x, y = x[3:].reshape(-1, 2), y[3:].reshape(-1, 2)
-    lengths = _grid(shorter)
+def _equal_ends(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> int:
+    """Code points that agree from the start and from the end, each rounded down to a kept length."""
     same = 0
     for side in (0, 1):
         low, high = 0, len(lengths)
@@ -138,7 +154,28 @@ def likeness(a: str, b: str) -> float:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if x[middle - 1, side] == y[middle - 1, side] else (low, middle - 1)
         same += int(lengths[low - 1]) if low else 0
-    return min(same, shorter) / longer
+    return same
+
+
+def likeness(a: str, b: str) -> float:
+    """Share of the longer text that the other one has too, told from two fingerprints.
+
+    1 for equal texts only.  Otherwise the greater of two estimates: what
+    agrees from the start and from the end, which is a lower bound, and what
+    the texts share in short spans anywhere, told from the smallest span
+    hashes of both together.
+    """
+    if a == b:
+        return 1.0
+    x, y = (np.frombuffer(bytes.fromhex(f), ">u4") for f in (a, b))
+    shorter, longer = sorted((int(x[0]), int(y[0])))
+    (x, p), (y, q) = ((f[3:3 + 2 * n].reshape(-1, 2), f[3 + 2 * n:]) for f in (x, y) for n in [len(_grid(int(f[0])))])
+    same = min(_equal_ends(x, y, _grid(shorter)), shorter)
+    if len(p) and len(q):
+        hashes, times = np.unique(np.concatenate((p, q)), return_counts=True)
+        common = float((times[:KEPT] == 2).mean())
+        same = max(same, min(common / (1 + common) * (shorter + longer), shorter))
+    return min(same, longer - 1) / longer
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:

@@ -82,8 +82,8 @@ def word_tokenizer(file: str | None = None) -> str:
 def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write every document's token ids to compact files and check what is read back from them."""
     path = new_work_dir(spark, "token-files")
-    codebook = encode_to_files(read_documents(spark, data_dir), word_tokenizer(tokenizer_file), 1, path)
-    return checksums(read_token_files(spark.read.parquet(path), codebook))
+    encode_to_files(read_documents(spark, data_dir), word_tokenizer(tokenizer_file), 1, path)
+    return checksums(read_token_files(spark, path))
 
 
 def statistic_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,13 @@ _GROUP = re.compile("[0-9]+")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words beside a number that tell what it is, in the languages of the corpus.
 CUES = {
-    "phone": "call phone telephone tel fax mobile cell cellphone whatsapp sms dial anrufen telefon handy mobil rufnummer "
+    "phone": "call phone telephone tel ring number nummer numéro número fax mobile cell cellphone whatsapp sms dial anrufen telefon handy mobil rufnummer "
              "téléphone appeler appelez portable teléfono llamar llame móvil",
-    "none": "order invoice isbn issn serial version token reference ref bestellung rechnung commande facture pedido factura",
+    "none": "numbers coordinates account policy tracking customer case ticket order invoice isbn issn serial version token reference ref bestellung rechnung commande facture pedido factura",
 }
 _PHONE_CUES = frozenset(CUES["phone"].split())
+#: Groups of digits that mark a North American phone number by themselves.
+AMERICAN = ("3-3-4", "1-3-3-4")
 #: Potential of a cue, the greatest one learned for a word or a neighbour, and the count added to smooth these.
 CUE, MOST, SMOOTH = 3.5, 1.0, 20
 #: Documents used to estimate the potentials, at most about so many, and rounds of message passing.
@@ -112,14 +114,19 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _shape(text: str, start: int, end: int) -> str:
-    """Sizes of the groups of digits, as 3-3-4, "word" for digits in a word or an amount, or "card" with valid check digits."""
+    """Sizes of the groups of digits, as 3-3-4, "word" for digits in a word or an amount, or "card" with valid check digits.
+
+    "low" follows a grouping like that of a North American number whose area code starts with 0 or 1, as none does.
+    """
     before, after = text[start - 1:start], text[end:end + 1]
     if before.isalpha() or after.isalpha() or (before and before in "_$€£#") or after == "_":
         return "word"
     digits = _digits(text[start:end])
     if 14 <= len(digits) <= 19 and _luhn(digits):
         return "card"
-    return "-".join(str(len(group)) for group in _GROUP.findall(text, start, end))
+    groups = _GROUP.findall(text, start, end)
+    shape = "-".join(str(len(group)) for group in groups)
+    return f"{shape} low" if shape in AMERICAN and groups[-3][0] in "01" else shape
 
 
 def _shape_counts(shape: str) -> np.ndarray:
@@ -128,16 +135,17 @@ def _shape_counts(shape: str) -> np.ndarray:
     if shape == "card":
         counts[0], counts[LABELS.index("card")] = 1, 10
         return counts
-    sizes = [] if shape == "word" else [int(size) for size in shape.split("-")]
+    sizes = [] if shape == "word" else [int(size) for size in shape.removesuffix(" low").split("-")]
     total = sum(sizes)
-    if shape in ("3-3-4", "1-3-3-4", "2-2-2-2-2"):
+    if shape in AMERICAN:
         none, phone = 1, 10
-    elif not 7 <= total <= 15 or shape in ("4-2-2", "2-2-4"):
+    elif not 7 <= total <= 15 or shape in ("4-2-2", "2-2-4") or shape.endswith("low"):
         none, phone = 50, 0.05
     elif len(sizes) == 1 or set(sizes[1:]) == {3}:
         none, phone = 20, 1
     else:
-        none, phone = 4, 2
+        # Pairs of digits and the like are as often lists of numbers: a word beside them has to tell.
+        none, phone = 4, 1
     counts[0], counts[LABELS.index("phone")] = none, phone
     return counts
 
@@ -170,8 +178,8 @@ def _nodes(text: str) -> tuple[list[Span], list[Node]]:
 
 
 def _words_near(text: str, node: Node) -> set[str]:
-    """The two words before a number and the one after it, in lower case."""
-    before = _WORD.findall(text[max(0, node.start - 40):node.start])[-2:]
+    """The three words before a number and the one after it, in lower case."""
+    before = _WORD.findall(text[max(0, node.start - 40):node.start])[-3:]
     after = _WORD.findall(text[node.end:node.end + 25])[:1]
     return {word.lower() for word in (*before, *after)}
 

@@ -1,8 +1,8 @@
 """Token ids in compact files: canonical Huffman codes in independent blocks.
 
 Codes come from the counts of all ids and have a limited length, so a table
-decodes an id with one look-up.  A file set is a folder of Parquet files.
-Its rows are blocks of consecutive documents; a block can be decoded by
+decodes an id with one look-up.  A file set is a folder with two Parquet tables: the
+code lengths, and the blocks.  A row of the latter is a block of consecutive documents; a block can be decoded by
 itself, from any of its checkpoints, which keep the bit offset of every
 256th id of a document.  Blocks are in ascending order of the key.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -177,6 +177,20 @@ class Codebook:
         self.symbols = np.zeros(1 << self.width, np.uint32)
         self.symbols[: int(spans.sum())] = np.repeat(order, spans)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the code length of each used id."""
+        used = np.flatnonzero(self.lengths)
+        rows = pa.table({"id": pa.array(used, pa.int64()), "length": pa.array(self.lengths[used], pa.int64())})
+        spark.createDataFrame(rows, "id long, length long").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebook:
+        """Read a stored codebook, which has at most one row for each id of the vocabulary."""
+        rows = spark.read.parquet(path).toPandas()
+        lengths = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
+        lengths[rows["id"]] = rows["length"]
+        return cls(lengths)
+
     def pack(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
         """The codes of many documents, each from a new byte on.
 
@@ -215,7 +229,8 @@ class Codebook:
 
 
 def write_token_files(encoded: DataFrame, codebook: Codebook, path: str, key: str = "doc_id") -> None:
-    """Write the ids of all documents as blocks, in ascending order of the key."""
+    """Write the codebook, and the ids of all documents as blocks in ascending order of the key, to a new folder."""
+    codebook.save(encoded.sparkSession, f"{path}/codes")
     kind = encoded.schema[key].dataType.simpleString()
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -251,11 +266,12 @@ def write_token_files(encoded: DataFrame, codebook: Codebook, path: str, key: st
                         ("marks", pa.list_(pa.int64())), ("data", pa.binary())])
     blocks = packed.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(
         gather, f"part int, start long, keys array<{kind}>, counts array<long>, marks array<long>, data binary")
-    blocks.write.option("compression", "none").parquet(path)
+    blocks.write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def read_token_files(blocks: DataFrame, codebook: Codebook, key: str = "doc_id") -> DataFrame:
-    """(key, start, ids) of every document in the files; start counts the ids of all documents before it."""
+def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
+    """(key, start, ids) of every document in a file set; start counts the ids of all documents before it."""
+    codebook, blocks = Codebook.load(spark, f"{path}/codes"), spark.read.parquet(f"{path}/blocks")
     parts = blocks.groupBy("part").agg(F.max(F.col("start") + F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
     before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
@@ -284,9 +300,7 @@ def checksums(decoded: DataFrame, key: str = "doc_id") -> DataFrame:
     return decoded.select(key, "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-def encode_to_files(df: DataFrame, definition: str, end_id: int, path: str, key: str = "doc_id", text: str = "text") -> Codebook:
-    """Encode all whole texts, null as empty, and write them to a new folder; returns the codebook to read them."""
+def encode_to_files(df: DataFrame, definition: str, end_id: int, path: str, key: str = "doc_id", text: str = "text") -> None:
+    """Encode all whole texts, null as empty, and write them to a new folder."""
     encoded = stored(encode_texts(df, definition, end_id, key, text), "token-ids")
-    codebook = Codebook(code_lengths(id_counts(encoded)))
-    write_token_files(encoded, codebook, path, key)
-    return codebook
+    write_token_files(encoded, Codebook(code_lengths(id_counts(encoded))), path, key)

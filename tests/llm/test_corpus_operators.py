@@ -39,12 +39,35 @@ def test_fingerprints_and_extensions(spark, docs):
     assert fingerprints.likeness(one, one) == 1 and 0.7 < fingerprints.likeness(one, other) < 1
 
 
+def test_likeness_counts_shared_spans_anywhere():
+    draw = random.Random(5)
+    words = [f"w{draw.getrandbits(20)}" for _ in range(1200)]
+    text, other = " ".join(words[:400]), " ".join(words[400:800])
+    half = len(text) // 2
+    texts = [text, f"#{text[1:-1]}#", f"{other[:half]}{text[half:]}", f"{other[:half]} {text} {other[half:]}", other, "", "short"]
+    prints = fingerprints.fingerprints_of(pa.array(texts))
+    near = [fingerprints.likeness(prints[0], f) for f in prints]
+    assert near[0] == 1 and 0.9 < near[1] < 1 and near[4] < 0.05 and near[5] == 0 and near[6] < 0.05
+    assert abs(near[2] - 0.5) < 0.2 and abs(near[3] - 0.5) < 0.2
+    assert all(0 <= fingerprints.likeness(a, b) == fingerprints.likeness(b, a) <= 1 for a in prints for b in prints)
+
+
+def test_kept_spans_are_the_smallest_of_all():
+    texts = ["ab" * 900, "x" * 23, "y" * 24, "".join(map(chr, range(200, 1700)))]
+    for text, print_ in zip(texts, fingerprints.fingerprints_of(pa.array(texts)), strict=True):
+        spans = {text[i:i + 24] for i in range(len(text) - 23)}
+        hashes = sorted(sum((ord(c) + 1) * pow(fingerprints.BASES[0], i, 2**31 - 1) for i, c in enumerate(span)) % (2**31 - 1) for span in spans)
+        kept = np.frombuffer(bytes.fromhex(print_), ">u4")[3 + 2 * len(fingerprints._grid(len(text))):]
+        assert kept.tolist() == hashes[:fingerprints.KEPT]
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     path = os.path.join(scratch, "ids")
-    book = token_files.encode_to_files(docs, definition, 1, path)
-    rows = sorted(token_files.read_token_files(spark.read.parquet(path), book).collect())
+    token_files.encode_to_files(docs, definition, 1, path)
+    # A later session has nothing but the folder.
+    rows = sorted(token_files.read_token_files(spark.newSession(), path).collect())
     start = 0
     for row, text in zip(rows, TEXTS, strict=True):
         ids = np.frombuffer(row.ids, "<u4").tolist()
@@ -67,6 +90,23 @@ def test_outliers_keep_ordinary_documents(spark, docs):
     assert len(odd) == len(TEXTS) and all(r.base_failed and not r.kept for r in odd)
 
 
+def test_outliers_reject_junk_and_keep_clean_documents(spark):
+    draw = random.Random(2)
+
+    def words(n, least=3, most=7):
+        return ["".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(least, most))) for _ in range(n)]
+    rows = [(i, "\n".join(" ".join(words(12)) for _ in range(8)), "en", f"s{i % 3}") for i in range(300)]
+    junk = [" ".join(w + "#" * (i % 2) for i, w in enumerate(words(80))),  # a symbol in every second word
+            " ".join(words(80, 1, 2)),  # letters instead of words
+            "\n".join([*(" ".join(words(6)) for _ in range(4)), *["read more"] * 12])]  # mostly the same line
+    rows += [(1000 + i, text, "en", "s1") for i, text in enumerate(junk)]
+    # The only documents of their source, or of their language and source.
+    rows += [(2000, junk[0], "en", "alone"), (2001, rows[0][1], "en", "alone"), (2002, junk[0], "xx", None), (2003, rows[1][1], None, None)]
+    found = {r.doc_id: r.kept for r in outliers.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not any(found[k] for k in (1000, 1001, 1002, 2000, 2002)) and found[2001] and found[2003]
+    assert sum(found[i] for i in range(300)) >= 297
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (i % 9), None, [None, "a", "b"][i % 3]) for i in range(900)]
     found = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA)).toPandas()
@@ -113,6 +153,12 @@ def test_personal_data_agrees_across_a_document(spark, docs):
     ("+1-555-010-0199, later 5550100199", ["+1-555-010-0199", "5550100199"]),
     ("555-010-0199 555-010-0200", ["555-010-0199", "555-010-0200"]),
     ("tel 01 23 45 67 89", ["01 23 45 67 89"]),
+    ("my number is 5550100199", ["5550100199"]),
+    ("ring me on 020 7946 0958", ["020 7946 0958"]),
+    ("10 20 30 40 50", []),
+    ("winning numbers 04 11 23 38 45", []),
+    ("serial 123-456-7890, coordinates 123 456 7890", []),
+    ("account number 5550100199", []),
     ("order 5550100199 of 2020-01-15, 1 000 000 000 in all, id=a5550100199", []),
 ])
 def test_phone_numbers_by_shape_words_and_links(spark, docs, text, phones):
