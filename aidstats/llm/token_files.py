@@ -4,8 +4,8 @@ Codes come from the counts of all ids and have a limited length, so a table
 decodes an id with one look-up.  A file set is a folder with two Parquet
 tables: the code lengths, and the blocks.  A row of the latter is a block of
 consecutive documents; it can be decoded by itself, from any of its
-checkpoints, which keep the bit offset of every
-256th id of a document.  Blocks are in ascending order of the key.
+checkpoints, which keep the bit offset of every 256th id of a document.
+Blocks are in ascending order of the key.
 """
 
 from __future__ import annotations
