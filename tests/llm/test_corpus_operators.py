@@ -12,7 +12,7 @@ import corpus_pipeline
 from aidstats.llm import fingerprints, language, licenses, mixing, outliers, personal_data, quality, segmentation, simhash, token_files
 from aidstats.llm._components import connected_components
 from aidstats.llm._pieces import read_model, vocabulary
-from aidstats.llm.jobs import piece_model
+from aidstats.llm.jobs import piece_model, word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 #: Texts made up for the tests: null, empty, white space, one long word, other scripts, copies.
@@ -239,3 +239,11 @@ def test_empty_tables(spark, docs, model):
     for made in (simhash.near_duplicate_groups(none), mixing.plan_mix(none), outliers.judge(none), segmentation.encode(none, model),
                  language.add_language(none, language.fit_languages(none, model), model), licenses.find_licenses(none)):
         assert made.count() == 0
+
+
+def test_empty_tables_of_the_other_operators(spark, docs, scratch):
+    none, path = docs.limit(0), os.path.join(scratch, "ids")
+    token_files.encode_to_files(none, word_tokenizer(), 1, path)
+    for made in (token_files.read_token_files(spark, path), fingerprints.add_fingerprints(none, {"text": "f"}),
+                 personal_data.find_personal_data(none, personal_data.fit_potentials(none))):
+        assert made.count() == 0
