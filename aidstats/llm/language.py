@@ -9,6 +9,8 @@ maximisation from labelled texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +25,8 @@ from aidstats.llm._text import code_points, in_chunks, split_words, starts_of, s
 UNKNOWN = "und"
 #: Labelled texts used to fit each language, at most about so many, and passes over them.
 SAMPLE, ROUNDS = 1000, 3
+#: Characters of different words whose lattices are built at once; each takes some hundred bytes.
+BLOCK = 1 << 18
 
 
 def _lattice(model: bytes, words: pa.Array) -> Lattice:
@@ -30,6 +34,17 @@ def _lattice(model: bytes, words: pa.Array) -> Lattice:
     return Lattice(vocabulary(model), points, counts)
 
 
+def _blocks(words: pa.Array) -> Iterator[slice]:
+    """Slices of the words with at most ``BLOCK`` characters each, or with one longer word."""
+    ends = np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
 def _plain(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts)
 
@@ -64,8 +79,8 @@ def fit_languages(labelled: DataFrame, model: bytes, lang: str = "lang", text: s
         for name in sorted(set(names)):
             tally = pc.value_counts(words.filter(pa.array(owner == name)))
             if len(tally):
-                lattice = _lattice(model, tally.field("values"))
-                expected = lattice.expected_counts(known.get(name, start), tally.field("counts").to_numpy())
+                values, times = tally.field("values"), tally.field("counts").to_numpy()
+                expected = sum(_lattice(model, values[part]).expected_counts(known.get(name, start), times[part]) for part in _blocks(values))
                 kept = np.flatnonzero(expected > 1e-6)
                 found.append(pd.DataFrame({"lang": name, "piece": kept, "n": expected[kept]}))
         frame = pd.concat(found) if found else pd.DataFrame({"lang": [], "piece": [], "n": []})
@@ -103,8 +118,7 @@ def add_language(df: DataFrame, languages: tuple[list[str], np.ndarray], model:
         coded = words.dictionary_encode()
         best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if len(words) and names:
-            lattice = _lattice(model, coded.dictionary)
-            each = lattice.forward(prob)
+            each = np.concatenate([_lattice(model, coded.dictionary[part]).forward(prob) for part in _blocks(coded.dictionary)])
             total = sums(each[coded.indices.to_numpy()], counts)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             margin = (total - total.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(counts, 1))[:, None]

@@ -203,6 +203,12 @@ def test_languages_and_quality(spark, docs, model):
     assert quality.add_quality(docs, quality.co_train(docs, labels)).count() == len(TEXTS)
 
 
+def test_words_are_judged_in_blocks_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(language, "BLOCK", 10)
+    words = pa.array(["one", "two", "x" * 50, "three", "é" * 4, "six"])
+    assert [words[part].to_pylist() for part in language._blocks(words)] == [["one", "two"], ["x" * 50], ["three"], ["é" * 4, "six"]]
+
+
 def test_licence_texts(spark, docs):
     notice = licenses.TEMPLATES[0][1].replace("person", "human person")
     rows = licenses.scan(pa.array([None, "Released under the MIT License. CC-BY-NC", notice, "the license of the software"]))
