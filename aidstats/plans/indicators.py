@@ -6,15 +6,16 @@ describes (``valuedate``, ISO text) and when it was published
 value, and some rows are exact copies.  The *current* table keeps, per id
 and month, the value published last.  Every series analysis starts from it.
 
-The merge is one aggregate keyed by (id, month) with a map-side partial
-step, so each task sends at most one candidate row per id-month through
-the shuffle.  Series windows then run over one short series per id.
+The feed's narrow columns are dealt out once by id, to as many tasks as the
+feed has rows for; merges, sums and series windows all run within an id and
+need no further shuffle.  An indicator's texts, by far the widest columns,
+don't travel with every row (see :func:`merge_without_texts`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ from aidstats.sources.tables import scan_filtered, scan_limited
 
 # Columns carried from the winning row into the current table.
 PAYLOAD = ("agency", "indicator", "description", "targetmmr")
+# Those of them that describe the indicator: long, and mostly the same in all its rows.
+TEXTS = ("agency", "indicator", "description")
+# Feed rows that one task merges, so that a task's memory doesn't grow with the feed.
+ROWS_PER_TASK = 200_000
 
 CASELOAD_ID = 4167
 APPLICATIONS_ID = 10775
@@ -50,12 +55,61 @@ def _restrict(ind: DataFrame, ids: Iterable[int] | None) -> DataFrame:
     return ind if ids is None else scan_filtered(ind, id=[int(i) for i in ids])
 
 
+def _tasks(rows: DataFrame) -> int:
+    return rows.count() // ROWS_PER_TASK + 1
+
+
+def placed_values(ind: DataFrame, *columns: str) -> DataFrame:
+    """Id, month, publication time, value and ``columns`` of the rows with a readable month, dealt out by id."""
+    rows = with_month(ind).where(F.col("_month").isNotNull())
+    return rows.select("id", "_month", "retrieved_at", "acceptedvalue", *columns).repartition(_tasks(ind), "id")
+
+
 def per_publication(rows: DataFrame) -> DataFrame:
     """One row per id, month and publication time: the greatest value then (null if all are)."""
     return (rows.groupBy("id", "_month", "retrieved_at")
             .agg(F.max("acceptedvalue").alias("_v")))
 
 
+def merge_without_texts(rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
+                        texts: Sequence[str] = TEXTS) -> DataFrame:
+    """``merge(rows)`` with the columns ``texts`` put back after the merge instead of carried through it.
+
+    ``merge`` gets the rows dealt out by id, with the number ``_text`` in
+    place of the texts, and returns rows with ``id`` and ``_text``.  Numbers
+    follow the order of an id's different texts, so the greatest row is the
+    same one as with the texts themselves.  Each different text is shuffled
+    once for a task that reads it, not once for every row.
+    """
+    tasks = _tasks(rows)
+    # A checksum skips nulls, so which columns are null is part of it.
+    mark = F.xxhash64(*texts, *[F.col(c).isNull() for c in texts]).alias("_mark")
+    known = (rows.select("id", *texts).distinct().repartition(tasks, "id").groupBy("id")
+             .agg(F.sort_array(F.collect_list(F.struct(*texts, mark))).alias("_texts")))
+    numbered = (rows.select("*", mark).drop(*texts).repartition(tasks, "id")
+                .join(known.select("id", F.col("_texts._mark").alias("_marks")), "id", "left")
+                .withColumn("_text", F.array_position("_marks", F.col("_mark")).cast("int")).drop("_marks", "_mark"))
+    found = merge(numbered).join(known, "id", "left").withColumn("_text", F.get("_texts", F.col("_text") - 1))
+    return found.withColumns({c: F.col(f"_text.{c}") for c in texts}).drop("_text", "_texts")
+
+
+def latest_rows(rows: DataFrame, payload: Sequence[str], versions: bool = True) -> DataFrame:
+    """Per id and ``_month`` the greatest row by time, value, raw month text and ``payload``.
+
+    ``versions`` counts the publication times.  Rows are reduced to one per
+    time first, so every group's state is one row, however often a hot
+    id-month was published.
+    """
+    pick = F.struct("retrieved_at", "acceptedvalue", "valuedate", *payload)
+    if versions:
+        merged = (rows.groupBy("id", "_month", "retrieved_at").agg(F.max(pick).alias("_w"))
+                  .groupBy("id", "_month").agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("versions")))
+    else:
+        merged = rows.groupBy("id", "_month").agg(F.max(pick).alias("_w"))
+    return merged.select("id", F.col("_month").alias("valuedate"), *[F.col(f"_w.{c}").alias(c) for c in payload],
+                         "_w.acceptedvalue", "_w.retrieved_at", *(["versions"] if versions else []))
+
+
 def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
                    ids: Iterable[int] | None = None, versions: bool = True) -> DataFrame:
     """Latest published value per id and month.
@@ -66,39 +120,24 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
     break any remaining tie, so the result does not depend on row order.
     ``versions`` counts the distinct publication times of the id-month.
     Rows whose month cannot be read are left out (see :func:`indicator_quarantine`).
-
-    Both plans reduce rows on the map side before the shuffle, so copies and
-    id-months published many times collapse early:
-
-    * values only (no ``payload``, no ``versions``): two narrow hash
-      aggregates, the greatest value per publication time and then the value
-      at the latest time (``max_by``);
-    * with text columns: the maximum of (time, value, raw month, payload)
-      per id, month and publication time, then per id-month the maximum of
-      those and, for ``versions``, their count.  Counting reduced rows
-      instead of collecting the set of times keeps every group's state one
-      row, however often a hot id-month was published.
+    Without ``payload`` and ``versions`` two narrow hash aggregates do: the
+    greatest value per publication time, then the value at the latest time.
     """
-    rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())
     if not payload and not versions:
-        latest = (rows.groupBy("id", "_month", "retrieved_at")
-                  .agg(F.max("acceptedvalue").alias("_v"))
-                  .groupBy("id", "_month")
-                  .agg(F.max_by("_v", "retrieved_at").alias("acceptedvalue"),
-                       F.max("retrieved_at").alias("retrieved_at")))
+        latest = (per_publication(with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())).groupBy("id", "_month")
+                  .agg(F.max_by("_v", "retrieved_at").alias("acceptedvalue"), F.max("retrieved_at").alias("retrieved_at")))
         return latest.select("id", F.col("_month").alias("valuedate"), "acceptedvalue", "retrieved_at")
-    pick = F.struct(F.col("retrieved_at"), F.col("acceptedvalue"),
-                    F.col("valuedate").alias("_raw"), *[F.col(c) for c in payload])
-    if versions:
-        merged = (rows.groupBy("id", "_month", "retrieved_at").agg(F.max(pick).alias("_w"))
-                  .groupBy("id", F.col("_month").alias("valuedate"))
-                  .agg(F.max("_w").alias("_w"), F.count(F.lit(1)).alias("versions")))
+    rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())
+    texts = [c for c in payload if c in TEXTS]
+    if ids is not None:  # a few indicators' rows are few
+        merged = latest_rows(rows, payload, versions)
+    elif not texts:
+        merged = latest_rows(placed_values(ind, "valuedate", *payload), payload, versions)
     else:
-        merged = rows.groupBy("id", F.col("_month").alias("valuedate")).agg(F.max(pick).alias("_w"))
-    return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in payload],
-                         F.col("_w.acceptedvalue").alias("acceptedvalue"),
-                         F.col("_w.retrieved_at").alias("retrieved_at"),
-                         *(["versions"] if versions else []))
+        others = [c for c in payload if c not in TEXTS]
+        rows = rows.select("id", "_month", "retrieved_at", "acceptedvalue", "valuedate", *payload)
+        merged = merge_without_texts(rows, lambda r: latest_rows(r, ["_text", *others], versions), texts)
+    return merged.select("id", "valuedate", *payload, "acceptedvalue", "retrieved_at", *(["versions"] if versions else []))
 
 
 def indicator_current_values(ind: DataFrame) -> DataFrame:
@@ -115,12 +154,11 @@ def indicator_quarantine(ind: DataFrame) -> DataFrame:
 def indicator_revision_report(ind: DataFrame) -> DataFrame:
     """Id-months published at two or more times, with the first and the current value.
 
-    Two hash aggregates with map-side reduction: the value per publication
+    Two hash aggregates within each id: the value per publication
     time (greatest, nulls last), then per id-month the count of times and
     the values at the earliest and latest time (``min_by`` / ``max_by``).
     """
-    rows = with_month(ind).where(F.col("_month").isNotNull())
-    out = (per_publication(rows)
+    out = (per_publication(with_month(ind).where(F.col("_month").isNotNull()))
            .groupBy("id", "_month")
            .agg(F.count(F.lit(1)).alias("versions"),
                 F.min("retrieved_at").alias("first_retrieved"),

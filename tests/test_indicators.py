@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from aidstats.plans import indicators
+from aidstats.plans import indicators, restatements, trends
 from aidstats.sources.tables import TABLE_SCHEMAS
 
 
@@ -117,3 +117,30 @@ def test_target_gap_uses_the_current_row(spark):
     assert out[d(2023, 1)]["gap"] == -10.0 and out[d(2023, 1)]["gap_percent"] == -10.0
     assert out[d(2023, 2)]["gap"] == 5.0 and out[d(2023, 2)]["gap_percent"] is None
     assert out[d(2023, 4)]["gap"] is None and out[d(2023, 4)]["gap_percent"] is None
+
+
+def dealt(df):
+    """How many shuffles a plan has, and into how many tasks the last one deals the rows."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange "), df.rdd.getNumPartitions()
+
+
+@pytest.fixture()
+def long_feed(spark, monkeypatch):
+    monkeypatch.setattr(indicators, "ROWS_PER_TASK", 100)
+    return feed(spark, [(i, f"20{y}-{m:02d}-01T00:00:00Z", float(i + m), ts(r)) for i in range(20) for y in (20, 21) for m in range(1, 13) for r in (0, 500)])
+
+
+def test_texts_are_not_carried_through_the_merge(spark):
+    when = ts(0)
+    rows = spark.createDataFrame([("HRA", 1, name, text, "2020-01-01", 1.0, None, when) for name, text in
+                                  (("b", None), ("a", "z"), ("b", "c"), ("b", "B"))] + [("HRA", 2, "b", None, "2020-01-01", None, 3.0, when)],
+                                 TABLE_SCHEMAS["indicator_values"])
+    seen = []
+
+    def merge(r):
+        seen.extend(r.columns)
+        return indicators.latest_rows(indicators.with_month(r), ["_text", "targetmmr"])
+
+    found = {r["id"]: (r["agency"], r["indicator"], r["description"], r["targetmmr"]) for r in indicators.merge_without_texts(rows, merge).collect()}
+    assert found == {1: ("HRA", "b", "c", None), 2: ("HRA", "b", None, 3.0)}  # of tied rows the one with the greatest texts
+    assert not set(indicators.TEXTS) & set(seen)
