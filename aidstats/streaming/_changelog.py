@@ -89,11 +89,14 @@ def _latest_snapshot(spark: SparkSession, table_dir: str,
     return spark.read.schema(_with_batch(schema)).parquet(path), int(upto)
 
 
+def _with_snapshot(changes: DataFrame, snapshot: tuple[DataFrame | None, int | None]) -> DataFrame:
+    snap, snap_upto = snapshot
+    return changes if snap is None else snap.unionByName(changes.where(F.col("batch_id") > F.lit(snap_upto)))
+
+
 def _fold(changes: DataFrame, snapshot: tuple[DataFrame | None, int | None],
           keys: Sequence[str], schema: T.StructType, upto: int | None, greatest: bool) -> DataFrame:
-    snap, snap_upto = snapshot
-    if snap is not None:
-        changes = snap.unionByName(changes.where(F.col("batch_id") > F.lit(snap_upto)))
+    changes = _with_snapshot(changes, snapshot)
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(upto))
     values = [c for c in schema.names if c not in keys]
@@ -103,6 +106,12 @@ def _fold(changes: DataFrame, snapshot: tuple[DataFrame | None, int | None],
                     *[F.col(f"_n.{c}").alias(c) for c in values]))
 
 
+def changed_rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows of the newest snapshot and the changelog batches after it, several for a key that changed."""
+    changes = read_or_empty(spark, os.path.join(table_dir, CHANGES), _with_batch(schema))
+    return _with_snapshot(changes, _latest_snapshot(spark, table_dir, schema)).drop("batch_id")
+
+
 def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str],
                 schema: T.StructType, upto: int | None = None, greatest: bool = False) -> DataFrame:
     """Newest row per key (greatest ``batch_id``, then greatest row), with its ``batch_id``.

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aidstats.plans.indicators import PAYLOAD, with_month
+from aidstats.plans.indicators import latest_rows, merge_without_texts, with_month
 from aidstats.session import new_work_dir
 from aidstats.sources.tables import TABLE_SCHEMAS, table_path
-from aidstats.streaming._changelog import CHANGES, await_all, batch_writer, compact, newest_rows, stream_path
+from aidstats.streaming._changelog import CHANGES, await_all, batch_writer, changed_rows, compact, stream_path
 
 KEYS = ("id", "valuedate", "retrieved_at")
 COLUMNS = ("id", "valuedate", "agency", "indicator", "description", "acceptedvalue",
@@ -38,28 +38,17 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("acceptedvalue", T.DoubleType()), T.StructField("raw_valuedate", T.StringType()),
     T.StructField("agency", T.StringType()), T.StructField("indicator", T.StringType()),
     T.StructField("description", T.StringType()), T.StructField("targetmmr", T.DoubleType())])
-_CHANGE_VALUES = ("acceptedvalue", "raw_valuedate", *PAYLOAD)
 
 
 def _publications(feed: DataFrame) -> DataFrame:
     """Greatest row per id, month and publication time (the batch merge's order)."""
-    rows = with_month(feed).where(F.col("_month").isNotNull())
-    pick = F.struct(F.col("acceptedvalue"), F.col("valuedate").alias("raw_valuedate"),
-                    *[F.col(c) for c in PAYLOAD])
-    return (rows.groupBy("id", F.col("_month").alias("valuedate"), "retrieved_at")
-            .agg(F.max(pick).alias("_w"))
-            .select("id", "valuedate", "retrieved_at", *[F.col(f"_w.{c}").alias(c)
-                                                         for c in _CHANGE_VALUES]))
+    rows = with_month(feed).where(F.col("_month").isNotNull()).withColumnRenamed("valuedate", "raw_valuedate")
 
-
-def _fold(publications: DataFrame) -> DataFrame:
-    """Current row and publication count per id-month from one row per publication."""
-    pick = F.struct(F.col("retrieved_at"), *[F.col(c) for c in _CHANGE_VALUES])
-    merged = (publications.groupBy("id", "valuedate")
-              .agg(F.max(pick).alias("_w"), F.count(F.lit(1)).alias("versions")))
-    return merged.select("id", "valuedate", *[F.col(f"_w.{c}").alias(c) for c in PAYLOAD],
-                         F.col("_w.acceptedvalue").alias("acceptedvalue"),
-                         F.col("_w.retrieved_at").alias("retrieved_at"), "versions").select(*COLUMNS)
+    def greatest(rows: DataFrame) -> DataFrame:
+        pick = F.struct("acceptedvalue", "raw_valuedate", "_text", "targetmmr")
+        return (rows.groupBy("id", F.col("_month").alias("valuedate"), "retrieved_at").agg(F.max(pick).alias("_w"))
+                .select("id", "valuedate", "retrieved_at", "_w.*"))
+    return merge_without_texts(rows, greatest).select(*CHANGE_SCHEMA.names)
 
 
 def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
@@ -91,7 +80,9 @@ def start_indicator_upsert(spark: SparkSession, source: str, table_dir: str,
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained current table: one row per id and month."""
-    return _fold(newest_rows(spark, table_dir, KEYS, CHANGE_SCHEMA, greatest=True))
+    rows = (changed_rows(spark, table_dir, CHANGE_SCHEMA)
+            .withColumnsRenamed({"valuedate": "_month", "raw_valuedate": "valuedate"}))
+    return merge_without_texts(rows, lambda r: latest_rows(r, ["_text", "targetmmr"])).select(*COLUMNS)
 
 
 def compact_current_table(spark: SparkSession, table_dir: str) -> int | None:

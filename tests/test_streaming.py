@@ -49,6 +49,20 @@ def test_indicator_upsert_matches_batch_across_restart(spark, small_dir, scratch
     assert quarantined.distinct().count() == expected.distinct().count()
 
 
+def test_current_table_is_read_without_shuffling_every_text(spark, scratch):
+    # Made up for the test: 400 months of one indicator with a text that can't be compressed.
+    rows = spark.range(400).selectExpr(
+        "'HRA' as agency", "1L as id", "'n' as indicator", "concat_ws('', transform(sequence(1, 50), i -> sha2(string(i), 256))) as description",
+        "string(add_months(date'1990-01-01', int(id))) as valuedate", "1D as acceptedvalue", "2D as targetmmr", "timestamp'2024-01-01' as retrieved_at")
+    source, table = os.path.join(scratch, "source"), os.path.join(scratch, "table")
+    rows.coalesce(1).write.parquet(source)
+    SI.run_indicator_upsert(spark, os.path.join(source, "*"), table, os.path.join(scratch, "checkpoint"))
+    current = SI.read_current_table(spark, table)
+    assert same_rows(current, indicators.indicator_current_values(rows))
+    merges = [line for line in current._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line and "max(" in line]
+    assert merges and not any("description" in line for line in merges)
+
+
 def test_rejection_load_matches_batch_across_restart(spark, small_dir, scratch):
     report = read_table(spark, small_dir, "rejection_report")
     first, second = report.randomSplit([0.6, 0.4], seed=11)
