@@ -124,7 +124,7 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
     greatest value per publication time, then the value at the latest time.
     """
     if not payload and not versions:
-        latest = (per_publication(with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())).groupBy("id", "_month")
+        latest = (per_publication(placed_values(_restrict(ind, ids))).groupBy("id", "_month")
                   .agg(F.max_by("_v", "retrieved_at").alias("acceptedvalue"), F.max("retrieved_at").alias("retrieved_at")))
         return latest.select("id", F.col("_month").alias("valuedate"), "acceptedvalue", "retrieved_at")
     rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())

@@ -144,3 +144,7 @@ def test_texts_are_not_carried_through_the_merge(spark):
     found = {r["id"]: (r["agency"], r["indicator"], r["description"], r["targetmmr"]) for r in indicators.merge_without_texts(rows, merge).collect()}
     assert found == {1: ("HRA", "b", "c", None), 2: ("HRA", "b", None, 3.0)}  # of tied rows the one with the greatest texts
     assert not set(indicators.TEXTS) & set(seen)
+
+
+def test_seasonal_parts_deal_rows_once_to_tasks_of_bounded_size(long_feed):
+    assert dealt(trends.indicator_seasonal_parts(long_feed)) == (1, 10)
