@@ -148,3 +148,7 @@ def test_texts_are_not_carried_through_the_merge(spark):
 
 def test_seasonal_parts_deal_rows_once_to_tasks_of_bounded_size(long_feed):
     assert dealt(trends.indicator_seasonal_parts(long_feed)) == (1, 10)
+
+
+def test_restated_figures_deal_rows_once_to_tasks_of_bounded_size(long_feed):
+    assert dealt(restatements.figures_restated_since(long_feed)) == (1, 10)
