@@ -158,7 +158,7 @@ def indicator_revision_report(ind: DataFrame) -> DataFrame:
     time (greatest, nulls last), then per id-month the count of times and
     the values at the earliest and latest time (``min_by`` / ``max_by``).
     """
-    out = (per_publication(with_month(ind).where(F.col("_month").isNotNull()))
+    out = (per_publication(placed_values(ind))
            .groupBy("id", "_month")
            .agg(F.count(F.lit(1)).alias("versions"),
                 F.min("retrieved_at").alias("first_retrieved"),
@@ -179,7 +179,7 @@ def indicator_value_history(ind: DataFrame) -> DataFrame:
     null are the figures known at time ``t``.  A version that repeats the
     earlier value keeps its own row.
     """
-    versions = per_publication(with_month(ind).where(F.col("_month").isNotNull()))
+    versions = per_publication(placed_values(ind))
     w = series_window(["id", "_month"], "retrieved_at")
     return versions.select(
         "id", F.col("_month").alias("valuedate"), F.row_number().over(w).alias("version"),

@@ -152,3 +152,7 @@ def test_seasonal_parts_deal_rows_once_to_tasks_of_bounded_size(long_feed):
 
 def test_restated_figures_deal_rows_once_to_tasks_of_bounded_size(long_feed):
     assert dealt(restatements.figures_restated_since(long_feed)) == (1, 10)
+
+
+def test_revision_report_deals_rows_once_to_tasks_of_bounded_size(long_feed):
+    assert dealt(indicators.indicator_revision_report(long_feed)) == (1, 10)
