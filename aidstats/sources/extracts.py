@@ -13,6 +13,8 @@ from aidstats.session import new_work_dir
 
 #: Name of the column that holds a damaged line while an extract is read.
 DAMAGED = "_damaged_line"
+#: How tables are stored.  Long texts that recur are kept once for each file part, also if there are many of them.
+STORAGE = {"compression": "zstd", "parquet.dictionary.page.size": 8 << 20}
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,10 +42,10 @@ def import_extract(spark: SparkSession, path: str, schema: T.StructType, name: s
     # Stored once with all columns: a CSV scan that needs only some of them checks no others.
     staged = new_work_dir(spark, "extract-rows")
     rows = read_extract(spark, path, schema)
-    rows.write.parquet(staged)
+    rows.write.options(**STORAGE).parquet(staged)
     rows = spark.read.schema(rows.schema).parquet(staged)
     table, damaged = os.path.join(out_dir, name), os.path.join(out_dir, "damaged", name)
-    rows.where(F.col(DAMAGED).isNull()).drop(DAMAGED).write.mode("overwrite").parquet(table)
+    rows.where(F.col(DAMAGED).isNull()).drop(DAMAGED).write.mode("overwrite").options(**STORAGE).parquet(table)
     rows.where(F.col(DAMAGED).isNotNull()).select(F.lit(name).alias("source"), F.col(DAMAGED).alias("line")).write.mode("overwrite").parquet(damaged)
     return spark.read.schema(schema).parquet(table)
 

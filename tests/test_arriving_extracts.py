@@ -103,3 +103,15 @@ def test_damaged_lines_are_set_aside(spark, scratch):
     assert found == [("case_openings", 1, "district", 3, 2, 2, 23), ("case_openings", 2, "year", 3, 3, 1, None),
                      ("case_openings", 3, "month", 3, 2, 2, 5), ("case_openings", 4, "total_openings", 3, 2, 2, None)]
     assert [r.rows for r in profile_columns(table.limit(0), "x").collect()] == [0] * 4
+
+
+def test_recurring_long_texts_are_stored_once(spark, scratch):
+    # Made up for the test: 6,000 different texts of 320 characters, each in ten rows 1,500 apart.
+    text = "concat_ws('', transform(sequence(1, 5), i -> sha2(concat(i, ':', id % 1500 + id div 15000 * 1500), 256)))"
+    path = os.path.join(scratch, "texts")
+    rows = spark.range(0, 60_000, 1, 1).selectExpr(f"{text} as text")
+    rows.write.option("header", True).csv(path)
+    table = import_extract(spark, path, rows.schema, "texts", os.path.join(scratch, "out"))
+    assert table.distinct().count() == 6000 and table.count() == 60_000
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+    assert size < 2 * 6000 * 320
