@@ -6,9 +6,9 @@ describes (``valuedate``, ISO text) and when it was published
 value, and some rows are exact copies.  The *current* table keeps, per id
 and month, the value published last.  Every series analysis starts from it.
 
-The feed's narrow columns are dealt out once by id, to as many tasks as the
-feed has rows for; merges, sums and series windows all run within an id and
-need no further shuffle.  An indicator's texts, by far the widest columns,
+The feed's narrow columns are dealt out by id, to as many tasks as the feed
+has rows for; sums and series windows run within an id and need no further
+shuffle.  An indicator's texts, by far the widest columns,
 don't travel with every row (see :func:`merge_without_texts`).
 """
 
@@ -56,7 +56,7 @@ def _restrict(ind: DataFrame, ids: Iterable[int] | None) -> DataFrame:
 
 
 def _tasks(rows: DataFrame) -> int:
-    return rows.count() // ROWS_PER_TASK + 1
+    return max(2, rows.count() // ROWS_PER_TASK + 1)
 
 
 def placed_values(ind: DataFrame, *columns: str) -> DataFrame:
@@ -65,10 +65,16 @@ def placed_values(ind: DataFrame, *columns: str) -> DataFrame:
     return rows.select("id", "_month", "retrieved_at", "acceptedvalue", *columns).repartition(_tasks(ind), "id")
 
 
-def per_publication(rows: DataFrame) -> DataFrame:
-    """One row per id, month and publication time: the greatest value then (null if all are)."""
+def per_publication(ind: DataFrame) -> DataFrame:
+    """One row per id, month and publication time, dealt out by id: the greatest value then (null if all are).
+
+    Copies are reduced before the first shuffle.  What is built on these rows
+    within an id needs no further one.
+    """
+    rows = with_month(ind).where(F.col("_month").isNotNull())
     return (rows.groupBy("id", "_month", "retrieved_at")
-            .agg(F.max("acceptedvalue").alias("_v")))
+            .agg(F.max("acceptedvalue").alias("_v"))
+            .repartition(_tasks(ind), "id"))
 
 
 def merge_without_texts(rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
@@ -124,7 +130,7 @@ def current_values(ind: DataFrame, payload: Sequence[str] = PAYLOAD,
     greatest value per publication time, then the value at the latest time.
     """
     if not payload and not versions:
-        latest = (per_publication(placed_values(_restrict(ind, ids))).groupBy("id", "_month")
+        latest = (per_publication(_restrict(ind, ids)).groupBy("id", "_month")
                   .agg(F.max_by("_v", "retrieved_at").alias("acceptedvalue"), F.max("retrieved_at").alias("retrieved_at")))
         return latest.select("id", F.col("_month").alias("valuedate"), "acceptedvalue", "retrieved_at")
     rows = with_month(_restrict(ind, ids)).where(F.col("_month").isNotNull())
@@ -158,7 +164,7 @@ def indicator_revision_report(ind: DataFrame) -> DataFrame:
     time (greatest, nulls last), then per id-month the count of times and
     the values at the earliest and latest time (``min_by`` / ``max_by``).
     """
-    out = (per_publication(placed_values(ind))
+    out = (per_publication(ind)
            .groupBy("id", "_month")
            .agg(F.count(F.lit(1)).alias("versions"),
                 F.min("retrieved_at").alias("first_retrieved"),
@@ -179,7 +185,7 @@ def indicator_value_history(ind: DataFrame) -> DataFrame:
     null are the figures known at time ``t``.  A version that repeats the
     earlier value keeps its own row.
     """
-    versions = per_publication(placed_values(ind))
+    versions = per_publication(ind)
     w = series_window(["id", "_month"], "retrieved_at")
     return versions.select(
         "id", F.col("_month").alias("valuedate"), F.row_number().over(w).alias("version"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aidstats.functions.dates import quarter_start, reporting_year
 from aidstats.operators.aggregates import strict_sum
-from aidstats.plans.indicators import per_publication, placed_values
+from aidstats.plans.indicators import per_publication
 
 REPORT_DAY = "2024-01-29"
 
@@ -26,7 +26,7 @@ def figures_restated_since(ind: DataFrame, day: str | dt.date = REPORT_DAY) -> D
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     midnight = F.timestamp_seconds(F.lit(((day - dt.date(1970, 1, 1)).days + 1) * 86400))
     known = F.when(F.col("retrieved_at") < midnight, F.col("retrieved_at"))
-    months = per_publication(placed_values(ind)).groupBy("id", "_month").agg(
+    months = per_publication(ind).groupBy("id", "_month").agg(
         F.count(known).alias("_known"), F.max_by("_v", known).alias("_then"), F.max_by("_v", "retrieved_at").alias("_now"))
     year = F.make_date(reporting_year("_month") - 1, F.lit(11), F.lit(1))
     figures = F.array(*[F.struct(F.lit(figure).alias("figure"), period.alias("period")) for figure, period in
